@@ -70,11 +70,14 @@ def fan_out(spark: SparkSession, revs: DataFrame, out_root: str) -> dict:
              "archive": f"{out_root}/archive", "errors": f"{out_root}/errors"}
     revs = revs.persist()
     try:
-        last = revs.agg(F.max("epoch")).first()[0]
+        first, last = revs.agg(F.min("epoch"), F.max("epoch")).first()
         if last is None:
             return paths
+        # The newest window per segment over all these epochs, merged into the
+        # state as it was before the first of them, is the state after the last.
+        previous = state_sink.read_state(spark, paths["state"], before_epoch=int(first))
         state_sink.write_state(spark, revs.select(*WINDOW_COLUMNS, "epoch"), paths["state"],
-                               epoch=int(last), previous=_revision_state_source(spark, revs))
+                               epoch=int(last), previous=previous)
         history_sink.write_history(revs, paths["history"])
         archive_sink.write_archive_and_quarantine(
             revs.withColumn("processing_time", history_sink.insert_time()),
@@ -84,10 +87,6 @@ def fan_out(spark: SparkSession, revs: DataFrame, out_root: str) -> dict:
     return paths
 
 
-def _revision_state_source(spark: SparkSession, revs: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], state_sink.STATE_TABLE_SCHEMA)
-
-
 def sink_fanout(spark: SparkSession, root: str) -> DataFrame:
     """History table after the stream: one row per revision with its epoch."""
     revs = replay.revisions(matched_with_epochs(spark, root))
@@ -110,3 +109,40 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
 def matched_all(spark: SparkSession, root: str) -> DataFrame:
     from roadpulse.plans.pings import on_road_pings
     return on_road_pings(spark, root)
+
+
+def stream_restart(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
+    """Stop the stream after a micro-batch, mid-write, and restart it.
+
+    The first run commits epochs up to ``stop_after`` (by default the middle
+    epoch) and dies while writing the next one: its state version is written,
+    history and archive are not.  The restarted run takes the committed epoch
+    from the commit log under the checkpoint folder and rewrites every epoch
+    after it; each sink overwrites its own epoch, so the result equals one
+    uninterrupted run.
+    """
+    revs = replay.revisions(matched_with_epochs(spark, root)).persist()
+    try:
+        epochs = [r[0] for r in revs.select("epoch").distinct().orderBy("epoch").collect()]
+        if not epochs:
+            return revs.select("epoch", *WINDOW_COLUMNS)
+        stop = stop_after if stop_after is not None else epochs[len(epochs) // 2]
+        out = new_output_root(spark, "restart")
+        commits = f"{out}/checkpoint/commits"
+        first = revs.filter(F.col("epoch") <= stop)
+        fan_out(spark, first, out)
+        spark.createDataFrame([(stop,)], "epoch bigint").write.mode("overwrite").parquet(f"{commits}/{stop}")
+        torn = [e for e in epochs if e > stop][:1]
+        if torn:
+            state_sink.write_state(spark, revs.filter(F.col("epoch") == torn[0]).select(*WINDOW_COLUMNS, "epoch"),
+                                   f"{out}/state", epoch=torn[0])
+        committed = max(int(d) for d in _committed(spark, commits))
+        fan_out(spark, revs.filter(F.col("epoch") > committed), out)
+        return history_sink.read_history_store(spark, f"{out}/history").select("epoch", *WINDOW_COLUMNS)
+    finally:
+        revs.unpersist()
+
+
+def _committed(spark: SparkSession, commits: str) -> list[str]:
+    from roadpulse.sinks import files
+    return files.list_dirs(spark, commits)
