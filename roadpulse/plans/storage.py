@@ -31,7 +31,8 @@ def sink_history(spark: SparkSession, root: str, epoch: int = 7) -> DataFrame:
     path = new_output_root(spark, "history") + "/history"
     history_sink.write_history(stats, path, epoch=epoch)
     history_sink.write_history(stats, path, epoch=epoch)
-    return history_sink.read_history_store(spark, path).filter(F.col("epoch") == epoch)
+    rows = history_sink.read_history_store(spark, path).filter(F.col("epoch") == epoch)
+    return rows.select(*history_sink.WINDOW_COLUMNS, "processing_time", "epoch", "yyyymm")
 
 
 def _archive_history(spark: SparkSession, root: str) -> dict:
@@ -44,7 +45,7 @@ def _archive_history(spark: SparkSession, root: str) -> dict:
 
 def sink_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every history row under its hour and epoch; read it back."""
-    return archive_sink.read_archive(spark, _archive_history(spark, root)["archive"])
+    return _archive_columns(archive_sink.read_archive(spark, _archive_history(spark, root)["archive"]))
 
 
 def sink_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -56,4 +57,8 @@ def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Compact the closed hours of the archive; read it back afterwards."""
     paths = _archive_history(spark, root)
     archive_sink.compact_archive(spark, paths["archive"], COMPACT_CLOSED_BEFORE)
-    return archive_sink.read_archive(spark, paths["archive"])
+    return _archive_columns(archive_sink.read_archive(spark, paths["archive"]))
+
+
+def _archive_columns(df: DataFrame) -> DataFrame:
+    return df.select(*archive_sink.WINDOW_COLUMNS, "epoch", "year", "month", "day", "hour")
