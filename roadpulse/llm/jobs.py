@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import language_id, licenses, packing, token_counts, url_filter
+from roadpulse.llm import language_id, licenses, packing, secrets, token_counts, url_filter
 from roadpulse.session import table_path
 
 
@@ -45,3 +45,12 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names."""
     return licenses.scan_licenses(read(spark, folder, "documents")).drop("detections")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets and linked credential parts in every document."""
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return secrets.find_secrets(read(spark, folder, "documents").select("doc_id", "text")).select(
+        "document.doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secrets.spans_text(F.col("base")), 256).alias("base_sha256"),
+        secrets.spans_text(F.array_sort(F.concat("base", "linked"))).alias("spans"))
