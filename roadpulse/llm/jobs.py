@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import language_id, licenses, packing, secrets, token_counts, url_filter
+from roadpulse.llm import language_id, licenses, near_dedup, packing, secrets, token_counts, url_filter
 from roadpulse.session import table_path
 
 
@@ -54,3 +54,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(secrets.spans_text(F.col("base")), 256).alias("base_sha256"),
         secrets.spans_text(F.array_sort(F.concat("base", "linked"))).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_dedup.link_documents(read(spark, folder, "documents"))
