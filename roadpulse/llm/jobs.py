@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import language_id, licenses, near_dedup, packing, secrets, token_counts, url_filter
+from roadpulse.llm import (decontamination, language_id, licenses, near_dedup, packing, secrets, token_counts,
+                            url_filter)
 from roadpulse.session import table_path
 
 
@@ -59,3 +60,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_dedup.link_documents(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, and which one."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

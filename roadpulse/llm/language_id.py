@@ -163,3 +163,16 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     predict = F.arrow_udf(identify, "lang_pred string, lang_score double")
     return documents.select(F.struct("*").alias("document"), predict(F.col("text").cast("string")).alias("language"))
+
+
+def keep_known_languages(documents: DataFrame) -> DataFrame:
+    """The documents, all columns, without those in no language: null texts and
+    texts without any letter.
+
+    The languages are learned from the rows that have text and lang.  If there
+    are none, every text with a letter stays.
+    """
+    filters = learn_languages(documents)
+    found = identify_languages(documents, filters)
+    known = F.col("language.lang_pred") != UNDETERMINED if filters.languages else F.col("document.text").rlike(r"\p{L}")
+    return found.filter(known).select("document.*")

@@ -269,3 +269,23 @@ def _component_rows(sets: DataFrame, classes: DataFrame, name: list[str]) -> Dat
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def keep_one_of_each(documents: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """The documents, all columns, with one document of each group of near
+    copies: the one with the least doc_id.
+
+    Rows that repeat both doc_id and text count as copies too, and one stays.
+    Documents without shingles or without doc_id all stay.
+    """
+    groups = link_documents(documents, threshold).select("doc_id", "kept").checkpoint()
+    copies = groups.filter(~F.col("kept")).select("doc_id").distinct().checkpoint()
+    repeated = groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id").checkpoint()
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"))
+    rows = _without(rows, copies)
+    once = _with_small(rows, repeated, "doc_id").withColumn("text", F.col("document.text")).dropDuplicates(["doc_id", "text"])
+    return _without(rows, repeated).select("document.*").unionByName(once.select("document.*"))
+
+
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
