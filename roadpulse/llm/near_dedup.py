@@ -29,8 +29,8 @@ SHINGLE_WORDS = 5
 # Link documents that share at least this percentage of their shingles.
 THRESHOLD = 75
 
-# 40 bands of 5 minima: of pairs at the threshold, 2 in 100,000 share no band.
-BANDS, ROWS = 40, 5
+# 75 bands of 7 minima: of pairs at the threshold, 2 in 100,000 share no band.
+BANDS, ROWS = 75, 7
 
 # Signatures: two bits of the first 192 minima, 32 to a long.
 SIGNATURE_LONGS = 6
