@@ -17,7 +17,7 @@ def parse_event_time(text) -> Column:
     whatever the session time zone; an offset is applied.  Other shapes,
     impossible dates and times, empty text and null give null.
     """
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^\s+|\s+$", "")
     zone = F.regexp_extract(t, ISO_TIMESTAMP, 2)
     with_zone = F.when(zone == "", F.concat(t, F.lit("Z"))).otherwise(t)
     return F.when(t.rlike(ISO_TIMESTAMP), with_zone.try_cast("timestamp"))

@@ -37,7 +37,8 @@ def last_revision(history: DataFrame) -> DataFrame:
     """Final revision of each (segment_id, window_start).
 
     The greatest epoch wins; among replays of that epoch the latest
-    processing_time.  Rows without a window start are left out.
+    processing_time.  Rows without a window start are left out.  Segment and
+    window start come from the grouping, so filters on them reach the scan.
     """
     cols = [c for c in HISTORY_COLUMNS if c in history.columns]
     row = F.struct(*cols)
@@ -45,7 +46,7 @@ def last_revision(history: DataFrame) -> DataFrame:
     return (history.filter(F.col("window_start").isNotNull())
                    .groupBy("segment_id", "window_start")
                    .agg(F.max_by(row, order).alias("_r"))
-                   .select(*[F.col("_r")[c].alias(c) for c in cols]))
+                   .select(*[c if c in ("segment_id", "window_start") else F.col("_r")[c].alias(c) for c in cols]))
 
 
 def time_range(history: DataFrame, start_time, end_time) -> DataFrame:
@@ -57,7 +58,8 @@ def time_range(history: DataFrame, start_time, end_time) -> DataFrame:
     read.
     """
     start, end = utc_time(start_time), utc_time(end_time)
-    cond = (F.col("window_start") >= start) & (F.col("window_end") <= end)
+    # No window ends before it starts, so the end bounds the start as well.
+    cond = (F.col("window_start") >= start) & (F.col("window_start") <= end) & (F.col("window_end") <= end)
     if "yyyymm" in history.columns:
         cond = (F.col("yyyymm") >= year_month(start)) & (F.col("yyyymm") <= year_month(end)) & cond
     return history.filter(cond)

@@ -6,49 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.config import STATUS_CONGESTED
-
-# Label propagation stops after this many rounds even if labels still move;
-# a component's labels settle in at most its diameter in rounds.
-MAX_ROUNDS = 10_000
-
+from roadpulse.operators.components import connected_components
 
 def congestion_zones(last: DataFrame, segments: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Per window start and congested catalogue segment: zone_id (least ord
     in its zone) and zone_size.
 
     Two congested segments of the same window are linked when they are
-    neighbours (centres under the radius); zones are connected components,
-    found by min-label propagation over the links of all windows at once.
-    Each round is one join and one grouped min, so the work is spread by
-    (window, segment) and rounds only continue while some label changes.
+    neighbours (centres under the radius); zones are the connected components
+    of the links of all windows at once, so chains of any length join.
     """
-    spark = last.sparkSession
     cong = (last.filter(F.col("status") == STATUS_CONGESTED)
                 .select("window_start", "segment_id")
                 .join(segments.select("segment_id", "ord"), "segment_id"))
-    pairs = neighbors.select(F.col("segment_a").alias("src"), F.col("segment_b").alias("dst"))
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    a = cong.select("window_start", F.col("segment_id").alias("src"))
-    b = cong.select("window_start", F.col("segment_id").alias("dst"))
-    edges = (a.join(both, "src").join(b, ["window_start", "dst"])
-              .select("window_start", "src", "dst")).checkpoint()
-    labels = cong.select("window_start", "segment_id", F.col("ord").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = (edges.join(labels.withColumnRenamed("segment_id", "src"), ["window_start", "src"])
-                       .groupBy("window_start", F.col("dst").alias("segment_id"))
-                       .agg(F.min("label").alias("_offer")))
-        nxt = (labels.join(offers, ["window_start", "segment_id"], "left")
-                     .select("window_start", "segment_id",
-                             F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                             (F.col("_offer") < F.col("label")).alias("_moved")))
-        # Each round's labels are written to the shared checkpoint folder, so
-        # the plan stays one round deep and a lost executor recomputes one
-        # round at most.
-        nxt = nxt.checkpoint()
-        moved = nxt.filter("_moved").limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
-    size = labels.groupBy("window_start", "label").agg(F.count(F.lit(1)).alias("zone_size"))
-    return (labels.join(size, ["window_start", "label"])
-                  .select("window_start", "segment_id", F.col("label").alias("zone_id"), "zone_size"))
+    node = F.struct("window_start", "ord")
+    a = cong.select("window_start", F.col("segment_id").alias("segment_a"), node.alias("a"))
+    b = cong.select("window_start", F.col("segment_id").alias("segment_b"), node.alias("b"))
+    links = (a.join(neighbors.select("segment_a", "segment_b"), "segment_a")
+              .join(b, ["window_start", "segment_b"]).select("a", "b"))
+    zones = connected_components(links).select(
+        F.col("node.window_start").alias("window_start"), F.col("node.ord").alias("ord"),
+        F.col("component.ord").alias("zone_id"))
+    labels = (cong.join(zones, ["window_start", "ord"], "left")
+                  .select("window_start", "segment_id", F.coalesce("zone_id", "ord").alias("zone_id")))
+    size = labels.groupBy("window_start", "zone_id").agg(F.count(F.lit(1)).alias("zone_size"))
+    return (labels.join(size, ["window_start", "zone_id"])
+                  .select("window_start", "segment_id", "zone_id", "zone_size"))

@@ -29,8 +29,8 @@ def sink_history(spark: SparkSession, root: str, epoch: int = 7) -> DataFrame:
     use_utc(spark)
     stats = pings.window_stats(spark, root)
     path = new_output_root(spark, "history") + "/history"
-    history_sink.write_history(stats, path, epoch=epoch)
-    history_sink.write_history(stats, path, epoch=epoch)
+    history_sink.write_history(stats, path, epoch=epoch, files_per_folder=history_sink.writers(stats))
+    history_sink.write_history(stats, path, epoch=epoch, files_per_folder=history_sink.writers(stats))
     rows = history_sink.read_history_store(spark, path).filter(F.col("epoch") == epoch)
     return rows.select(*history_sink.WINDOW_COLUMNS, "processing_time", "epoch", "yyyymm")
 

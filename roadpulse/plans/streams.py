@@ -100,7 +100,7 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     stats = windows.window_stats(matched_all(spark, root)).withColumn("epoch", F.lit(0).cast("bigint"))
     out = new_output_root(spark, "backfill")
-    history_sink.write_history(stats, f"{out}/history")
+    history_sink.write_history(stats, f"{out}/history", files_per_folder=history_sink.writers(stats))
     archive_sink.write_archive_and_quarantine(
         stats.withColumn("processing_time", history_sink.insert_time()), f"{out}/archive", f"{out}/errors")
     return history_sink.read_history_store(spark, f"{out}/history").select(*WINDOW_COLUMNS, "epoch")
