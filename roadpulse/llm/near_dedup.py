@@ -32,14 +32,14 @@ THRESHOLD = 75
 # 75 bands of 7 minima: of pairs at the threshold, 2 in 100,000 share no band.
 BANDS, ROWS = 75, 7
 
-# Signatures: two bits of the first 192 minima, 32 to a long.
-SIGNATURE_LONGS = 6
+# Signatures: two bits of the first 512 minima, 32 to a long.
+SIGNATURE_LONGS = 16
 SLOTS = 32 * SIGNATURE_LONGS
 CHANCE = 0.25
 
 # Pairs go on if their estimate is at most this far under the threshold, over
 # four standard deviations.
-MARGIN = 0.16
+MARGIN = 0.1
 
 # Candidates for each document that are confirmed before groups are known.
 FIRST_CHECKS = 2
