@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.session import shared_dir
+
 # Template words in a window, and how many of them must be real words.
 WINDOW = 8
 LITERAL_WORDS = 4
@@ -83,6 +85,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     are too short to recognise and match nothing.  Repeated rows count once.
     Columns besides doc_id, item_id and text are not read.
     """
+    shared_dir(documents.sparkSession)
     items = (benchmark.select(F.col("item_id").cast("long"), text_words(F.col("text").cast("string")).alias("item_words"))
                       .filter(F.size("item_words") >= WINDOW).distinct()
                       .withColumn("item_windows", F.size("item_words") - WINDOW + 1).checkpoint())

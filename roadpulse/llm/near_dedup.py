@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.components import connected_components
+from roadpulse.session import shared_dir
 
 SHINGLE_WORDS = 5
 
@@ -208,6 +209,7 @@ def link_documents(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
     are linked with nothing; their component_id is null and they are kept.
     Columns besides doc_id and text are not read.
     """
+    shared_dir(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = describe_sets(documents).checkpoint()
     name = ["set_high", "set_low", "n_shingles"]
@@ -242,8 +244,9 @@ def link_documents(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
     groups = connected_components(links).checkpoint()
 
     # Pairs that no pivot stood for: within a bucket, members outside its
-    # largest group against all members of other groups.
-    grouped = group_of(members.select("band", F.col("doc_id").alias("a")), "a")
+    # largest group against all members of other groups.  The pivot's own pairs
+    # are done, so it is left out.
+    grouped = group_of(members.filter("doc_id != pivot").select("band", F.col("doc_id").alias("a")), "a")
     sizes = grouped.groupBy("band", "group_a").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("band").agg(F.max(F.struct("n", "group_a")).alias("top"), F.count(F.lit(1)).alias("groups"))
                     .filter("groups > 1").select("band", F.col("top.group_a").alias("main")))
