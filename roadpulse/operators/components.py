@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.session import shared_dir
+
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """node and component for every node of an edge; the component is named by
@@ -18,6 +20,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     costs one round at most.
     """
 
+    shared_dir(edges.sparkSession)
+
     def written(stars: DataFrame) -> tuple[DataFrame, tuple]:
         stars = stars.distinct().checkpoint()
         return stars, tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     It is the session's ``spark.checkpoint.dir`` (or the checkpoint folder of
-    the SparkContext).  Jobs never fall back to a machine-local folder.
+    the SparkContext), and becomes the folder for checkpoints if none is set.
+    Only a session that runs in one process may leave it out; it then gets a
+    temporary folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
+        base = tempfile.mkdtemp(prefix="roadpulse-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
