@@ -3,8 +3,11 @@
 A document is the set of its five-word shingles.  Documents whose minima agree
 in a whole band are candidates.  Of the minima only the two lowest bits stay,
 packed into a few longs; bit counts of two such signatures, less the agreement
-that chance gives, estimate how alike the sets are.  Pairs that may reach the
-threshold are then confirmed on their full sets.
+that chance gives, estimate how alike the sets are.  A second signature holds
+whether an even or odd number of shingles fell on each of its bits; two sets
+differ in at least as many shingles as these signatures do in bits, which rules
+out most pairs of short texts just below the threshold.  Pairs that may reach
+the threshold are then confirmed on their full sets.
 
 What groups need is to be connected, not every pair in them.  Identical sets
 count as one from the start.  In each band's bucket the others are held
@@ -38,6 +41,9 @@ SIGNATURE_LONGS = 16
 SLOTS = 32 * SIGNATURE_LONGS
 CHANCE = 0.25
 
+# Longs in the signature of even and odd counts.
+PARITY_LONGS = 16
+
 # Pairs go on if their estimate is at most this far under the threshold, over
 # four standard deviations.
 MARGIN = 0.1
@@ -53,7 +59,8 @@ BROADCAST_IDS = 1_000_000
 CHUNK_BYTES = 1 << 20
 CHUNK_SHINGLES = 4096
 
-SETS = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, signature array<long>"
+SETS = ("doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, signature array<long>, "
+        "parity array<long>")
 
 _random = np.random.default_rng(20_240_601)
 _BYTE = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -127,17 +134,25 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each slot: whether an odd number of shingles fell on it."""
+    slots = (shingles % np.uint64(64 * PARITY_LONGS)).astype(np.int64)
+    odd = np.bincount(slots, minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def describe_sets(documents: DataFrame) -> DataFrame:
     """For each document the size of its set, two hashes that name the set, the
-    keys of its bands and its signature."""
+    keys of its bands and its two signatures."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = len(batch)
             least, sizes, names = np.empty((n, BANDS * ROWS), np.uint32), np.empty(n, np.int64), np.empty((2, n), np.uint64)
+            odd = np.empty((n, PARITY_LONGS), np.uint64)
             for i, text in enumerate(_utf8(batch.column(1))):
                 shingles = shingle_set(text)
-                least[i], sizes[i] = minima(shingles), len(shingles)
+                least[i], sizes[i], odd[i] = minima(shingles), len(shingles), parities(shingles)
                 names[:, i] = shingles.sum(), _mix(shingles + _BASE).sum()
             place = np.arange(1, ROWS + 1, dtype=np.uint64) * _BASE | np.uint64(1)
             keys = _mix((least.reshape(n, BANDS, ROWS) * place).sum(axis=2, dtype=np.uint64)
@@ -145,10 +160,10 @@ def describe_sets(documents: DataFrame) -> DataFrame:
             bits = (least[:, :SLOTS] & 3).astype(np.uint64).reshape(n, SIGNATURE_LONGS, 32)
             packed = (bits << (2 * np.arange(32, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
             lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]),
-                                              pa.array(x.ravel().view(np.int64))) for x in (keys, packed)]
+                                              pa.array(x.ravel().view(np.int64))) for x in (keys, packed, odd)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in names), *lists],
-                ["doc_id", "n_shingles", "set_high", "set_low", "bands", "signature"])
+                ["doc_id", "n_shingles", "set_high", "set_low", "bands", "signature", "parity"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(describe, SETS)
 
@@ -163,11 +178,18 @@ def agreeing(a: Column, b: Column) -> Column:
     return F.lit(SLOTS) - total
 
 
+def differing(a: Column, b: Column) -> Column:
+    """The least number of shingles that only one of two sets has."""
+    return sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(PARITY_LONGS)), F.lit(0))
+
+
 def may_link(a: str, b: str, threshold: int) -> Column:
     """Whether sizes and signatures of two sets leave a link possible."""
     least = SLOTS * (CHANCE + (1 - CHANCE) * (threshold / 100 - MARGIN))
     x, y = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = differing(F.col(f"{a}.parity"), F.col(f"{b}.parity"))
     return ((100 * F.least(x, y) >= threshold * F.greatest(x, y))
+            & ((100 + threshold) * apart <= (100 - threshold) * (x + y))
             & (agreeing(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= int(least)))
 
 
@@ -217,7 +239,8 @@ def link_documents(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
     same = some.groupBy(*name).agg(F.min("doc_id").alias("first"))
     # One document for each distinct set takes part in the search.
     firsts = (some.join(same, name).filter(F.col("doc_id") == F.col("first"))
-                  .select("doc_id", F.struct(F.col("n_shingles").alias("n"), "signature").alias("of"), "bands").checkpoint())
+                  .select("doc_id", F.struct(F.col("n_shingles").alias("n"), "signature", "parity").alias("of"), "bands")
+                  .checkpoint())
     rows = firsts.select(F.explode("bands").alias("band"), "doc_id")
     order = F.struct(F.xxhash64("band", "doc_id").alias("order"), "doc_id")
     shared = (rows.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min(order).alias("pivot"))

@@ -1,7 +1,9 @@
 import random
 import re
 
-from roadpulse.llm.near_dedup import link_documents
+import numpy as np
+
+from roadpulse.llm.near_dedup import link_documents, parities
 
 
 def shingles(text):
@@ -58,3 +60,14 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_parities_never_differ_in_more_bits_than_the_sets_do():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 150, 5_000):
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        for changed in (0, size // 7, size):
+            other = np.concatenate([base[changed:], rng.integers(0, 1 << 63, changed, np.uint64)])
+            bits = np.bitwise_count(parities(base) ^ parities(other)).sum()
+            assert bits <= len(np.setxor1d(base, other))
+            assert changed == 0 or bits > 0
