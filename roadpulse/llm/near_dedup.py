@@ -242,9 +242,10 @@ def link_documents(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
                   .select("doc_id", F.struct(F.col("n_shingles").alias("n"), "signature", "parity").alias("of"), "bands")
                   .checkpoint())
     rows = firsts.select(F.explode("bands").alias("band"), "doc_id")
-    order = F.struct(F.xxhash64("band", "doc_id").alias("order"), "doc_id")
-    shared = (rows.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min(order).alias("pivot"))
-                  .filter("members > 1").select("band", F.col("pivot.doc_id").alias("pivot")))
+    # Each band orders ids in its own way, so that pivots vary.
+    masked = F.col("doc_id").bitwiseXOR(F.xxhash64("band"))
+    shared = (rows.groupBy("band").agg(F.min(masked).alias("low"), F.max(masked).alias("high")).filter("low != high")
+                  .select("band", F.col("low").bitwiseXOR(F.xxhash64("band")).alias("pivot")))
     members = rows.join(shared, "band").checkpoint()
 
     a, b = (firsts.select(F.col("doc_id").alias(x), F.col("of").alias(f"of_{x}")) for x in ("a", "b"))
@@ -262,13 +263,11 @@ def link_documents(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
         return pairs.join(known, column, "left").withColumn(f"group_{column}", F.coalesce(f"group_{column}", column))
 
     apart = F.col("group_a") != F.col("group_b")
-    rest = group_of(group_of(stars.filter(F.col("nth") > FIRST_CHECKS).select("a", "b"), "a"), "b").filter(apart)
-    links = links.unionByName(confirm(rest, documents, threshold)).checkpoint()
-    groups = connected_components(links).checkpoint()
+    ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    with_pivot = group_of(group_of(stars.filter(F.col("nth") > FIRST_CHECKS).select("a", "b"), "a"), "b").filter(apart)
 
-    # Pairs that no pivot stood for: within a bucket, members outside its
-    # largest group against all members of other groups.  The pivot's own pairs
-    # are done, so it is left out.
+    # Pairs without a pivot: within a bucket, members outside its largest group
+    # against all members of other groups.
     grouped = group_of(members.filter("doc_id != pivot").select("band", F.col("doc_id").alias("a")), "a")
     sizes = grouped.groupBy("band", "group_a").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("band").agg(F.max(F.struct("n", "group_a")).alias("top"), F.count(F.lit(1)).alias("groups"))
@@ -279,8 +278,8 @@ def link_documents(documents: DataFrame, threshold: int = THRESHOLD) -> DataFram
     left = (mixed.filter(F.col("group_a") != F.col("main"))
                  .join(other, (mixed["band"] == other["band"]) & apart & (F.col("in_main") | (F.col("a") < F.col("b")))
                        & may_link("of_a", "of_b", threshold))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                 .select(*ordered).unionByName(with_pivot.select(*ordered)).distinct())
+    tested = stars.filter(F.col("nth") <= FIRST_CHECKS).select(*ordered)
     links = links.unionByName(confirm(left.join(tested, ["a", "b"], "left_anti"), documents, threshold)).checkpoint()
     groups = connected_components(links)
 
