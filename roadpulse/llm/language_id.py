@@ -111,9 +111,16 @@ def learn_languages(documents: DataFrame, sample_per_language: int = SAMPLE_PER_
     are not learned from; without any other rows no language is known.
     """
     labelled = documents.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    by_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("lang", "doc_id").withColumn("_nth", F.row_number().over(by_language))
-                      .filter(F.col("_nth") <= sample_per_language).select("lang", "doc_id"))
+    # Ranked are only those rows of a language whose place in the pseudo-random
+    # order, from 0 to 1, makes about twice the sample.  The counts have a row for
+    # each language, as the filters do, and are sent to all tasks.
+    rows = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("_hash"))
+    place = F.col("_hash") / F.lit(2.0 ** 64) + 0.5
+    by_language = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    chosen = (rows.join(F.broadcast(rows.groupBy("lang").count()), "lang")
+                  .filter(place * F.col("count") <= 2 * sample_per_language)
+                  .withColumn("_nth", F.row_number().over(by_language))
+                  .filter(F.col("_nth") <= sample_per_language).select("lang", "doc_id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
