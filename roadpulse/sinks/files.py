@@ -58,3 +58,16 @@ def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int
 def mkdirs(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.mkdirs(p)
+
+
+def order_by_time(spark: SparkSession, folders: list[str]) -> None:
+    """Give the files of each folder a later modification time than those of
+    the folder before it."""
+    if not folders:
+        return
+    fs, first = _fs(spark, folders[0])
+    start = fs.getFileStatus(first).getModificationTime()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for i, folder in enumerate(folders):
+        for status in fs.listStatus(path(folder)):
+            fs.setTimes(status.getPath(), start + i, -1)
