@@ -32,10 +32,22 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards
          "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "cent", "cents", "dollar",
          "dollars", "euro", "euros", "usd", "eur", "percent", "degree", "degrees", "mph", "kmh")
 
+# Words that open sentences and are no names.
+OPENERS = ("a", "about", "after", "all", "also", "although", "an", "and", "another", "are", "as", "at", "because",
+           "before", "both", "but", "by", "calculate", "can", "could", "determine", "did", "do", "does", "during", "each",
+           "every", "find", "first", "for", "from", "given", "has", "have", "he", "her", "his", "how", "however", "if",
+           "in", "is", "it", "its", "later", "let", "many", "most", "my", "next", "no", "not", "now", "of", "on", "once",
+           "one", "only", "or", "other", "our", "she", "should", "since", "so", "some", "suppose", "than", "that", "the",
+           "their", "then", "there", "these", "they", "this", "those", "to", "today", "two", "under", "until", "was",
+           "we", "were", "what", "when", "where", "which", "while", "who", "whose", "why", "with", "would", "yesterday",
+           "you", "your")
+
 # Put before a name, so that it still shows in lower case.
 NAME_MARK = "\u0001"
-# A capitalised word within a sentence.
-NAME = r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})"
+# A capitalised word, wherever it stands, so that a question has the same names
+# in every surrounding text.
+NAME = (r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})"
+        rf"(?!(?:{'|'.join(w.capitalize() for w in OPENERS)})(?![\p{{L}}\p{{N}}]))")
 SEPARATORS = rf"[^\p{{L}}\p{{N}}{NAME_MARK}]+"
 
 
@@ -47,6 +59,10 @@ def text_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(marked), SEPARATORS), lambda w: w != "")
 
 
+def unmarked(word: Column) -> Column:
+    return F.translate(word, NAME_MARK, "")
+
+
 def placeholder(word: Column) -> Column:
     """The type of a parameter; null for a real word."""
     return (F.when(word.startswith(NAME_MARK), "<name>").when((word >= "0") & (word < ":"), "<number>")
@@ -90,9 +106,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                       .filter(F.size("item_words") >= WINDOW).distinct()
                       .withColumn("item_windows", F.size("item_words") - WINDOW + 1).checkpoint())
     literal = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: placeholder(w).isNull()))
-    windows = (items.select("item_id", "item_words", "item_windows",
-                            F.posexplode(window_hashes(F.col("item_words"))).alias("item_at", "hash"))
-                    .filter(literal >= LITERAL_WORDS).select("item_id", "item_windows", "item_at", "hash").checkpoint())
+    # Names also count as plain words, for copies in capitals or in lower case.
+    forms = F.explode(F.array("item_words", F.transform("item_words", unmarked))).alias("form")
+    windows = (items.select("item_id", "item_words", "item_windows", forms)
+                    .select("item_id", "item_words", "item_windows",
+                            F.posexplode(window_hashes(F.col("form"))).alias("item_at", "hash"))
+                    .filter(literal >= LITERAL_WORDS).select("item_id", "item_windows", "item_at", "hash")
+                    .distinct().checkpoint())
     keyed = _keyed(documents)
     in_line = (keyed.select("doc_id", "version", F.posexplode(window_hashes(text_words(F.col("text")))).alias("at", "hash"))
                     .join(_sent(windows), "hash")
@@ -111,8 +131,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     first, last = F.array_min("matched"), F.array_max("matched") + WINDOW
     item_part = F.slice("item_words", first + 1, last - first)
     text_part = F.slice("words", first + F.col("shift") + 1, last - first)
-    slots = F.array_distinct(F.filter(F.zip_with(item_part, text_part, lambda i, t: F.struct(i.alias("i"), t.alias("t"))),
-                                      lambda s: placeholder(s.i).isNotNull()))
+    pairs = F.zip_with(item_part, text_part, lambda i, t: F.struct(i.alias("i"), t.alias("t")))
+    slots = F.array_distinct(F.transform(F.filter(pairs, lambda s: placeholder(s.i).isNotNull()),
+                                         lambda s: F.struct(unmarked(s.i).alias("i"), unmarked(s.t).alias("t"))))
     return (found.withColumn("slots", slots)
                  .filter(F.size("slots") == F.size(F.array_distinct("slots.i")))
                  .groupBy("doc_id", "version", "item_id", "item_windows")

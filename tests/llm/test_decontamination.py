@@ -29,6 +29,19 @@ def test_copies_and_changed_parameters_are_found(spark):
     assert found[11, 1].changed_slots == 8
 
 
+def leaks(spark, documents, items):
+    rows = find_leaks(spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string"),
+                      spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    return {(r.doc_id, r.item_id): r.changed_slots for r in rows}
+
+
+def test_names_at_the_start_of_sentences(spark):
+    question = "{0} has 5 apples. {0} buys 3 more apples. {0} eats 2 apples. How many apples does {0} have?"
+    no_middle = "{0} has 5 red apples in a bag. {0} buys 3 more of them at the market and goes home."
+    documents = [question.format("Ana"), "It goes on: " + no_middle.format("Ana"), no_middle.format("Tom").upper()]
+    assert leaks(spark, documents, [question.format("Tom"), no_middle.format("Tom")]) == {(0, 0): 1, (1, 1): 1, (2, 1): 0}
+
+
 def test_only_leaks_are_removed(spark):
     documents, items = tables(spark, DOCUMENTS)
     kept = remove_leaks(documents, items)
