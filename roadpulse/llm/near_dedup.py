@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document is the set of its five-word shingles.  Documents whose minima agree
-in a whole band are candidates.  Of the minima only the two lowest bits stay,
+in a whole band are candidates.  Of the minima only two mixed bits stay,
 packed into a few longs; bit counts of two such signatures, less the agreement
 that chance gives, estimate how alike the sets are.  A second signature holds
 whether an even or odd number of shingles fell on each of its bits; two sets
@@ -157,7 +157,9 @@ def describe_sets(documents: DataFrame) -> DataFrame:
             place = np.arange(1, ROWS + 1, dtype=np.uint64) * _BASE | np.uint64(1)
             keys = _mix((least.reshape(n, BANDS, ROWS) * place).sum(axis=2, dtype=np.uint64)
                         + np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-            bits = (least[:, :SLOTS] & 3).astype(np.uint64).reshape(n, SIGNATURE_LONGS, 32)
+            # The low bits of a minimum follow from those of its shingle, in every
+            # slot alike; mixed, they agree by chance in each slot anew.
+            bits = (_mix(least[:, :SLOTS].astype(np.uint64)) & np.uint64(3)).reshape(n, SIGNATURE_LONGS, 32)
             packed = (bits << (2 * np.arange(32, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
             lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]),
                                               pa.array(x.ravel().view(np.int64))) for x in (keys, packed, odd)]

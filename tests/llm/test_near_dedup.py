@@ -51,6 +51,12 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in link_documents(documents.repartition(5)).collect()} == expected(rows)
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(1000) for n in (7, 8)]
+    rows = link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (None, None)]
     found = link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
