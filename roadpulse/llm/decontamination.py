@@ -18,7 +18,8 @@ from roadpulse.session import shared_dir
 WINDOW = 8
 LITERAL_WORDS = 4
 
-# Windows that must line up: thirteen words in a row, or the whole item.
+# Windows that must line up: thirteen words in a row.  Of an item with fewer
+# windows to search for, every word is compared.
 MIN_WINDOWS = 6
 
 # Up to this many benchmark windows or document keys (16 MB) are sent to all
@@ -78,6 +79,15 @@ def window_hashes(words: Column) -> Column:
         .otherwise(F.array().cast("array<long>"))))
 
 
+def runs(words: Column, lengths: list[int]) -> Column:
+    """Hashes of all runs of so many words, as they are."""
+    of_length = lambda h, n: F.when(F.size(h) >= n, F.transform(
+        F.sequence(F.lit(1), F.size(h) - n + 1), lambda i: F.xxhash64(F.slice(h, i, n)))).otherwise(
+        F.array().cast("array<long>"))
+    hashes = F.array(F.transform(words, lambda w: F.xxhash64(unmarked(w))))
+    return F.array_distinct(F.flatten(F.transform(hashes, lambda h: F.concat(*[of_length(h, n) for n in lengths]))))
+
+
 def _sent(table: DataFrame) -> DataFrame:
     """The table, marked to be sent to all tasks if it is small."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
@@ -97,28 +107,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     changed_slots (different values that were replaced; 0 for a plain copy).
     Clean documents give no row.
 
-    Null texts and items hold nothing.  Items with fewer words than a window
-    are too short to recognise and match nothing.  Repeated rows count once.
-    Columns besides doc_id, item_id and text are not read.
+    Null texts and items hold nothing, nor do items without words.  Items that
+    are shorter than a window, or have too few real words in each, are found
+    only as they are, in capitals or not.  Repeated rows count once.  Columns
+    besides doc_id, item_id and text are not read.
     """
     shared_dir(documents.sparkSession)
     items = (benchmark.select(F.col("item_id").cast("long"), text_words(F.col("text").cast("string")).alias("item_words"))
-                      .filter(F.size("item_words") >= WINDOW).distinct()
-                      .withColumn("item_windows", F.size("item_words") - WINDOW + 1).checkpoint())
+                      .filter(F.size("item_words") > 0).distinct()
+                      .withColumn("item_windows", F.greatest(F.size("item_words") - WINDOW + 1, F.lit(1))).checkpoint())
     literal = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: placeholder(w).isNull()))
     # Names also count as plain words, for copies in capitals or in lower case.
     forms = F.explode(F.array("item_words", F.transform("item_words", unmarked))).alias("form")
     windows = (items.select("item_id", "item_words", "item_windows", forms)
                     .select("item_id", "item_words", "item_windows",
                             F.posexplode(window_hashes(F.col("form"))).alias("item_at", "hash"))
-                    .filter(literal >= LITERAL_WORDS).select("item_id", "item_windows", "item_at", "hash")
+                    .filter(literal >= LITERAL_WORDS).select("item_id", "item_words", "item_windows", "item_at", "hash")
                     .distinct().checkpoint())
+    kept = windows.groupBy("item_id", "item_words").agg(F.count_distinct("item_at").alias("kept")).checkpoint()
+    windows = windows.join(kept, ["item_id", "item_words"]).drop("item_words").checkpoint()
     keyed = _keyed(documents)
     in_line = (keyed.select("doc_id", "version", F.posexplode(window_hashes(text_words(F.col("text")))).alias("at", "hash"))
                     .join(_sent(windows), "hash")
-                    .groupBy("doc_id", "version", "item_id", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"))
+                    .groupBy("doc_id", "version", "item_id", "item_windows", "kept",
+                             (F.col("at") - F.col("item_at")).alias("shift"))
                     .agg(F.collect_set("item_at").alias("matched"))
-                    .filter(F.size("matched") >= F.least(F.lit(MIN_WINDOWS), "item_windows")).checkpoint())
+                    .filter((F.size("matched") >= F.least(F.lit(MIN_WINDOWS), "kept"))
+                            & ((F.col("kept") >= MIN_WINDOWS) | (F.col("shift") >= 0))).checkpoint())
 
     # The words of the documents that are left, to compare the slots.
     suspects = in_line.select("doc_id", "version").distinct().checkpoint()
@@ -127,20 +142,37 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words = (keyed.join(small, same(keyed, small), "left_semi").dropDuplicates(["doc_id", "version"])
                   .select("doc_id", "version", text_words(F.col("text")).alias("words")))
     found = in_line.join(words, same(in_line, words)).select(in_line["*"], "words").join(
-        items.select("item_id", "item_words"), "item_id")
-    first, last = F.array_min("matched"), F.array_max("matched") + WINDOW
+        items.select("item_id", "item_words", "item_windows"), ["item_id", "item_windows"])
+    whole = F.col("kept") < MIN_WINDOWS
+    first = F.when(whole, 0).otherwise(F.array_min("matched"))
+    last = F.when(whole, F.size("item_words")).otherwise(F.array_max("matched") + WINDOW)
     item_part = F.slice("item_words", first + 1, last - first)
     text_part = F.slice("words", first + F.col("shift") + 1, last - first)
     pairs = F.zip_with(item_part, text_part, lambda i, t: F.struct(i.alias("i"), t.alias("t")))
     slots = F.array_distinct(F.transform(F.filter(pairs, lambda s: placeholder(s.i).isNotNull()),
                                          lambda s: F.struct(unmarked(s.i).alias("i"), unmarked(s.t).alias("t"))))
-    return (found.withColumn("slots", slots)
-                 .filter(F.size("slots") == F.size(F.array_distinct("slots.i")))
-                 .groupBy("doc_id", "version", "item_id", "item_windows")
-                 .agg(F.max(F.struct(F.size("matched").alias("windows"),
-                                     (-F.size(F.filter("slots", lambda s: s.i != s.t))).alias("kept"))).alias("best"))
-                 .select("doc_id", "version", "item_id", F.col("best.windows").alias("windows"), "item_windows",
-                         (-F.col("best.kept")).alias("changed_slots")))
+    alike = F.forall(pairs, lambda s: F.coalesce(
+        (unmarked(s.i) == unmarked(s.t)) | (placeholder(s.i) == placeholder(s.t)), F.lit(False)))
+    leaks = (found.filter(~whole | alike).withColumn("slots", slots)
+                  .filter(F.size("slots") == F.size(F.array_distinct("slots.i")))
+                  .groupBy("doc_id", "version", "item_id", "item_windows")
+                  .agg(F.max(F.struct(F.size("matched").alias("windows"),
+                                      (-F.size(F.filter("slots", lambda s: s.i != s.t))).alias("kept"))).alias("best"))
+                  .select("doc_id", "version", "item_id", F.col("best.windows").alias("windows"), "item_windows",
+                          (-F.col("best.kept")).alias("changed_slots")))
+    return leaks.unionByName(_verbatim(keyed, items.join(kept, ["item_id", "item_words"], "left_anti")))
+
+
+def _verbatim(keyed: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold all words of an item in a row, as they are."""
+    items = items.select("item_id", "item_windows", F.size("item_words").alias("n"), F.xxhash64(
+        F.transform("item_words", lambda w: F.xxhash64(unmarked(w)))).alias("hash")).checkpoint()
+    lengths = [r.n for r in items.select("n").distinct().collect()]
+    hashes = runs(text_words(F.col("text")), lengths) if lengths else F.array().cast("array<long>")
+    found = (keyed if lengths else keyed.limit(0)).select("doc_id", "version", F.explode(hashes).alias("hash"))
+    return found.join(_sent(items), "hash").select(
+        "doc_id", "version", "item_id", F.col("item_windows").alias("windows"), "item_windows",
+        F.lit(0).alias("changed_slots")).distinct()
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

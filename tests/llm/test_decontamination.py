@@ -42,6 +42,15 @@ def test_names_at_the_start_of_sentences(spark):
     assert leaks(spark, documents, [question.format("Tom"), no_middle.format("Tom")]) == {(0, 0): 1, (1, 1): 1, (2, 1): 0}
 
 
+def test_short_and_number_heavy_items(spark):
+    items = ["What is the sum of 12 and 30?", "Who wrote Emma?", "7 8 9 10 11 12 13 14 15 16 is what?",
+             "Add 1 2 3 4 5 to the sum of 6 7 8 9"]
+    documents = ["running text follows " + item + " and goes on" for item in items]
+    documents += ["What is the sum of 12 or 30?", "Who wrote Ulysses?", "7 8 9 10 11 12 13 14 15 17 is what?",
+                  "Add 1 2 3 4 5 to the sum of 6 7 8"]
+    assert leaks(spark, documents, items) == {(i, i): 0 for i in range(4)}
+
+
 def test_only_leaks_are_removed(spark):
     documents, items = tables(spark, DOCUMENTS)
     kept = remove_leaks(documents, items)
