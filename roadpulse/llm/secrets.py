@@ -3,7 +3,7 @@
 Clear secrets are reported wherever they stand.  Parts that mean little alone,
 a user name, a random-looking key or an endpoint, are joined by position: one
 is reported only if parts that complete it to a credential lie within the same
-scope of the text.
+scope of the text.  An endpoint that holds a password is a whole credential.
 """
 
 from __future__ import annotations
@@ -20,8 +20,13 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 USER = r"""(?i:user(?:_?name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}"""
 KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"
-ENDPOINT = r"""(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ftps?)://[^\s"'<>]{4,}"""
-KINDS = ("assign", "access", "hex", "user", "key", "endpoint")
+SCHEME = r"(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ftps?)(?:\+[a-z0-9]+)?://"
+ENDPOINT = rf"""{SCHEME}[^\s"'<>]{{4,}}"""
+KINDS = ("assign", "access", "hex", "user", "key", "endpoint", "password")
+
+# User, which may be empty, and password inside an endpoint.
+LOGIN_USER, LOGIN_PASSWORD = r"""[^\s"'<>/?#:@]*""", r"""[^\s"'<>/?#]+"""
+LOGIN = f"{SCHEME}({LOGIN_USER}:{LOGIN_PASSWORD})@"
 
 # Parts belong together when their starts are at most so many characters apart.
 SCOPE = 300
@@ -62,14 +67,37 @@ def _near(spans: Column, others: Column) -> Column:
     return F.filter(spans, lambda s: F.exists(others, lambda o: F.abs(o.start - s.start) <= SCOPE))
 
 
+def _outside(spans: Column, others: Column) -> Column:
+    """The spans that start in none of the others."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o.start <= s.start) & (s.start < o.end)))
+
+
+def _logins(text: Column) -> Column:
+    """Users and passwords inside endpoints."""
+
+    def span(start: Column, end: Column, kind: str) -> Column:
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
+                        F.lit(kind).alias("kind"))
+
+    def parts(found: Column, login: Column) -> Column:
+        start = found.end - 1 - F.length(login)
+        colon = start + F.length(F.substring_index(login, ":", 1))
+        return F.array(span(start, colon, "user"), span(colon + 1, found.end - 1, "password"))
+
+    logins = F.zip_with(_spans(text, "endpoint", LOGIN), F.regexp_extract_all(text, F.lit(LOGIN), F.lit(1)), parts)
+    return F.filter(F.flatten(logins), lambda s: s.start < s.end)
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """The documents' columns in a struct ``document``, and ``base`` and
     ``linked``: arrays of spans (start, rank, end, kind) in characters, end
     exclusive, in order of start.
 
     base holds assigned values, access identifiers and long hexadecimal
-    strings.  linked holds weaker parts: a key near a user name or an access
-    identifier, a user name near any secret value, and an endpoint near both.
+    strings.  linked holds weaker parts: a key near a user name, an access
+    identifier or an endpoint that it is not part of, a user name near any
+    secret value, and an endpoint near such a key or near both a name and a
+    value.  User and password inside an endpoint are linked with it.
 
     A null text has no spans.  Every row is kept, repeated ones too.
     """
@@ -81,15 +109,20 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     # Weak parts are only looked for where another part can complete them.
     user = F.when(strong | text.rlike(KEY), _spans(text, "user", USER)).otherwise(F.array().cast(SPANS))
     parts = parts.withColumn("user", user)
-    named = (F.size("user") > 0) | (F.size("access") > 0)
+    named = (F.size("user") > 0) | (F.size("access") > 0) | text.contains("://")
     for kind, pattern in (("key", KEY), ("endpoint", ENDPOINT)):
         parts = parts.withColumn(kind, F.when(named, _spans(text, kind, pattern)).otherwise(F.array().cast(SPANS)))
+    logins = F.when(text.contains("://"), _logins(text)).otherwise(F.array().cast(SPANS))
     parts = parts.select("document", F.array_sort(F.concat("assign", "access", "hex")).alias("base"),
                          F.concat("user", "access").alias("names"), F.concat("assign", "hex", "key").alias("values"),
-                         "user", "key", "endpoint")
-    return parts.select("document", "base", F.array_sort(F.concat(
-        _near(F.col("user"), F.col("values")), _near(F.col("key"), F.col("names")),
-        _near(_near(F.col("endpoint"), F.col("names")), F.col("values")))).alias("linked"))
+                         "user", "key", "endpoint", _outside(F.col("key"), F.col("endpoint")).alias("free"),
+                         logins.alias("logins"))
+    endpoint = F.col("endpoint")
+    holding = F.filter(endpoint, lambda e: F.exists("logins", lambda s: (e.start <= s.start) & (s.start < e.end)))
+    return parts.select("document", "base", F.array_sort(F.array_distinct(F.concat(
+        _near(F.col("user"), F.col("values")), _near(F.col("key"), F.col("names")), _near(F.col("free"), endpoint),
+        _near(_near(endpoint, F.col("names")), F.col("values")), _near(endpoint, F.col("free")), holding,
+        "logins"))).alias("linked"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -100,8 +133,9 @@ def spans_text(spans: Column) -> Column:
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """The documents with a mask in place of every secret value.
 
-    Assigned values, access identifiers, long hexadecimal strings and linked
-    keys go; names and endpoints stay, as they open nothing alone.  n_chars,
+    Assigned values, access identifiers, long hexadecimal strings, linked keys,
+    and user and password inside an endpoint go; other names and the rest of
+    endpoints stay, as they open nothing alone.  n_chars,
     where present, follows the new text.  Documents without secrets and null
     texts are unchanged.  No row is dropped.
     """
@@ -111,7 +145,9 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     keys = F.transform(F.filter("linked", lambda s: s.kind == "key"),
                        lambda s: F.substring(text, s.start + 1, s.end - s.start))
     value = rf"""({ASSIGN_LONG[:ASSIGN_LONG.rindex('(')]})[A-Za-z0-9+/_.=-]{{8,}}"""
-    masked = F.regexp_replace(F.regexp_replace(text, value, f"$1{MASK}"), f"{ACCESS}|{HEX}", MASK)
+    masked = F.regexp_replace(text, f"({SCHEME}){LOGIN_USER}(?<!/)(?=:{LOGIN_PASSWORD}@)", f"$1{MASK}")
+    masked = F.regexp_replace(masked, f"({SCHEME}{LOGIN_USER}:){LOGIN_PASSWORD}@", f"$1{MASK}@")
+    masked = F.regexp_replace(F.regexp_replace(masked, value, f"$1{MASK}"), f"{ACCESS}|{HEX}", MASK)
     any_key = F.concat(F.lit(r"\Q"), F.array_join(F.array_sort(keys, lambda a, b: F.length(b) - F.length(a)), r"\E|\Q"),
                        F.lit(r"\E"))
     masked = F.when(F.size(keys) > 0, F.regexp_replace(masked, any_key, F.lit(MASK))).otherwise(masked)

@@ -37,7 +37,20 @@ def test_weak_parts_need_each_other(spark):
              f"AKIA{'Z9' * 8} {key}", f"https://db.example.com/x {key}"]
     rows = find_secrets(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
     assert [[s.kind for s in r.linked] for r in sorted(rows, key=lambda r: r.document.doc_id)] == [
-        ["user", "key", "endpoint"], [], [], [], ["key"], []]
+        ["user", "key", "endpoint"], [], [], [], ["key"], ["endpoint", "key"]]
+
+
+def test_endpoints_complete_keys_and_hold_logins(spark):
+    key = "aB3" * 8  # made up, like the passwords
+    texts = [f"https://api.example.com/v1 Authorization: Bearer {key}", "to postgres://app:Pa55@word@host/db now",
+             "redis://:Pa55word@host", f"see https://example.com/{key} only", "http://host:8080/a@b"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = find_secrets(documents).select("document.doc_id", spans_text("linked").alias("spans")).collect()
+    assert [r.spans for r in sorted(rows)] == [
+        "endpoint:0:26,key:49:73", "endpoint:3:35,user:14:17,password:18:27", "endpoint:0:22,password:9:17", "", ""]
+    assert [r.text for r in sorted(mask_secrets(documents).collect())] == [
+        "https://api.example.com/v1 Authorization: Bearer [SECRET]", "to postgres://[SECRET]:[SECRET]@host/db now",
+        "redis://:[SECRET]@host", *texts[3:]]
 
 
 def test_masking_takes_secrets_and_nothing_else(spark):
