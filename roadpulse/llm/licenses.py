@@ -58,10 +58,52 @@ LICENSES = (
     ("unlicense", "unlicense", r"(?:the )?unlicense", ()),
 )
 
+# Short identifiers after "SPDX-License-Identifier:", where they differ from the
+# names above.
+SPDX_NAMES = {"agpl": "agpl", "lgpl": "lgpl", "gfdl": "gfdl", "mpl": "mpl", "epl": "epl", "eupl": "eupl", "cddl": "cddl",
+              "mit": "mit", "isc": "isc", "bsd": r"(?:0bsd|bsd [1-4] clause)", "zlib": "zlib", "boost": "bsl",
+              "artistic": "artistic", "ofl": "ofl"}
+SPDX = r"spdx licen[cs]e identifier {}"
+
+# Sentences of the licences' own texts and headers: label, keyword, pattern.
+FSF = r"general public license as published by the free software foundation (?:either )?version"
+TEXTS = (
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost-1.0", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or "
+                              "without fee is hereby granted provided that"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are "
+                                      "permitted provided that the following conditions are met"),
+    ("apache-2.0", "agreed to in writing", r"unless required by applicable law or agreed to in writing software distributed "
+                                           r"under the license is distributed on an as is basis"),
+    ("apache-2.0", "terms and conditions", "terms and conditions for use reproduction and distribution"),
+    *((f"{label}-{v.replace(' ', '.')}", "general public", rf"(?:gnu )?{kind}{FSF} {v}")
+      for label, kind, versions in (("gpl", "", ("1", "2", "3")), ("lgpl", "(?:lesser|library) ", ("2", "2 1", "3")),
+                                    ("agpl", "affero ", ("3",))) for v in versions),
+    ("gpl-2", "take away your freedom", "the licenses for most software are designed to take away your freedom to share and "
+                                        "change it by contrast the gnu general public license is intended"),
+    ("gpl-3", "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3", "copyleft", "the gnu affero general public license is a free copyleft license for software and other kinds of "
+                           "works"),
+    ("lgpl-3", "incorporates", "this version of the gnu lesser general public license incorporates the terms and conditions of "
+                               "version 3 of the gnu general public license"),
+    ("zlib", "be held liable", "in no event will the authors be held liable for any damages arising from the use of this "
+                               "software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("artistic-2.0", "given free software package", "this license establishes the terms under which a given free software "
+                                                    "package may be copied"),
+    ("artistic-1.0", "intent of this document", "the intent of this document is to state the conditions under which a package "
+                                                "may be copied"),
+    ("ofl", "collaborative font", "stimulate worldwide development of collaborative font projects"),
+    ("cc0-1.0", "jurisdictions throughout", "the laws of most jurisdictions throughout the world automatically confer exclusive "
+                                            "copyright and related rights"),
+)
+TEXT_CONFIDENCE = 0.95
+
 # How a text uses the name, from the surest form to a mere mention, with the
 # confidence it earns.
 FORMS = (
-    (r"spdx licen[cs]e identifier {}", 1.0),
+    (SPDX, 1.0),
     (r"(?:is |are )?(?:dual )?licen[cs]ed under (?:the )?(?:terms of the )?{}", 0.95),
     (r"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of the )?{}", 0.9),
     (r"{}", 0.5),
@@ -78,14 +120,18 @@ class Rule(NamedTuple):
 
 def signature_rules() -> tuple[Rule, ...]:
     """All rules in order: each form of use of each licence, with a version
-    before without."""
+    before without, and then the sentences of the licences' texts."""
     rules = []
+    versions_of = {label: versions for label, _, _, versions in LICENSES}
+    short = tuple((label, "spdx", name, versions_of[label]) for label, name in SPDX_NAMES.items())
     for form, confidence in FORMS:
-        for label, keyword, name, versions in LICENSES:
+        for label, keyword, name, versions in (*(short if form == SPDX else ()), *LICENSES):
             named = [(f"{label}-{v.replace(' ', '.')}", rf"{name}(?: international)?(?: version| v)? ?{v}(?: 0)?")
                      for v in sorted(versions, key=len, reverse=True)]
             for full, pattern in (*named, (label, name)):
                 rules.append(Rule(len(rules), full, keyword, rf"(?<![^ ]){form.format(pattern)}(?![^ ])", confidence))
+    for label, keyword, pattern in TEXTS:
+        rules.append(Rule(len(rules), label, keyword, rf"(?<![^ ]){pattern}(?![^ ])", TEXT_CONFIDENCE))
     return tuple(rules)
 
 

@@ -43,6 +43,18 @@ def test_overlapping_detections():
     assert resolve([Detection(0, 5, second), Detection(0, 5, first)]) == [Detection(0, 5, first)]
 
 
+def test_short_identifiers_and_licence_texts():
+    found = lambda words: [d.rule.label for d in detect(words)]
+    for name, label in (("mit", "mit"), ("lgpl 2 1 or later", "lgpl-2.1"), ("agpl 3 0", "agpl-3"), ("mpl 2 0", "mpl-2.0"),
+                        ("bsd 3 clause", "bsd"), ("apache 2 0", "apache-2.0"), ("gpl 2 0 only", "gpl-2")):
+        assert found(f"spdx license identifier {name}") == [label]
+    assert found("permission is hereby granted free of charge to any person obtaining a copy of this software") == ["mit"]
+    assert found("redistribution and use in source and binary forms with or without modification are permitted provided "
+                 "that the following conditions are met") == ["bsd"]
+    assert found("under the terms of the gnu lesser general public license as published by the free software foundation "
+                 "either version 2 1 of the license") == ["lgpl-2.1"]
+
+
 def test_every_rule_can_fire():
     assert len(signature_rules()) > 200
     assert [d.rule.label for d in detect("released under the gnu affero general public license v3")] == ["agpl-3"]
