@@ -1,7 +1,7 @@
 """URL filter: host rules first, then a weighted vocabulary.
 
 An Aho-Corasick automaton finds all terms of the vocabulary in one pass over
-host and path.  A hit counts only where it stands alone between signs that are
+the whole URL.  A hit counts only where it stands alone between signs that are
 neither letters nor digits.  One strict term rejects a page, soft terms do so
 when several different ones occur.
 """
@@ -81,8 +81,9 @@ def judge_urls(pages: DataFrame, rules=HOST_RULES, strict: tuple[str, ...] = STR
     """Verdict ``allow`` or ``block`` for the url of each row.
 
     Returns page_id, host, path, rule (the host rule that decided, else null),
-    verdict, strict_hits and soft_hits (different terms in host and path).
-    A null URL or one without ``://`` has empty host and path and is allowed.
+    verdict, strict_hits and soft_hits (different terms in the URL).
+    A null URL or one without ``://`` has empty host and path, so that no host
+    rule fits; a null URL is allowed.
     Repeated rows are judged each; other columns are not read.
     """
 
@@ -91,9 +92,9 @@ def judge_urls(pages: DataFrame, rules=HOST_RULES, strict: tuple[str, ...] = STR
         return pd.DataFrame([count_terms(t, strict, soft) for t in texts], columns=["strict", "soft"])
 
     host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     return (parts.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-                 .withColumn("_hits", hits(F.lower(F.concat("host", "path"))))
+                 .withColumn("_hits", hits(F.lower(F.coalesce("url", F.lit("")))))
                  .select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
                          F.coalesce("_rule.verdict", F.when(
                              (F.col("_hits.strict") > 0) | (F.col("_hits.soft") >= soft_limit), "block")

@@ -14,9 +14,12 @@ CASES = [  # url, host, path, rule, verdict
     ("https://casinos.com/", "casinos.com", "/", None, "allow"),
     ("https://free.com/free/free", "free.com", "/free/free", None, "allow"),
     ("https://free.com/x/BETS", "free.com", "/x/BETS", None, "block"),
-    ("https://free.com/a?b=bets", "free.com", "/a", None, "allow"),
+    ("https://free.com/a?b=bets", "free.com", "/a", None, "block"),
     ("x://y://z/w", "y:", "//z/w", None, "allow"),
-    ("no scheme casino", "", "", None, "allow"), ("", "", "", None, "allow"), (None, "", "", None, "allow"),
+    ("http://a.example.com/go?to=casino", "a.example.com", "/go", None, "block"),
+    ("http://a.example.com/go#Casino", "a.example.com", "/go", None, "block"),
+    ("www.casino.example/slots", "", "", None, "block"), ("no scheme", "", "", None, "allow"),
+    ("no scheme casino", "", "", None, "block"), ("", "", "", None, "allow"), (None, "", "", None, "allow"),
 ]
 
 
