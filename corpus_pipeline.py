@@ -15,7 +15,7 @@ from roadpulse.session import new_output_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are in no language."""
+    """Drops documents that are in none of the languages of the labelled ones."""
     return language_id.keep_known_languages(docs)
 
 

@@ -30,6 +30,12 @@ GRAM_BYTES = 4
 FILTER_BITS = 18
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77)
 
+# A text is in none of the languages if its n-grams are found no more often than
+# unknown ones are by chance, within so many standard deviations.  Texts with
+# fewer n-grams are too short to tell.
+CHANCE_DEVIATIONS = 4
+LEAST_GRAMS = 30
+
 # Bytes looked up at once in a task.
 CHUNK_BYTES = 1 << 21
 
@@ -145,12 +151,13 @@ def learn_languages(documents: DataFrame, sample_per_language: int = SAMPLE_PER_
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Every column of the documents, and lang_pred and lang_score beside them
-    in a struct ``language``.
+    """Every column of the documents, and lang_pred, lang_score and by_chance
+    beside them in a struct ``language``.
 
     lang_pred is ``und`` for a null text or one without any letter, with score
     0, and for every text when the filters know no language.  Otherwise it is
     the language with the largest share, of equal ones the first by name.
+    by_chance tells that this share is no more than unknown n-grams would give.
     Only the column text is looked at.
     """
 
@@ -161,25 +168,31 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
             if not filters.languages:
                 known = np.zeros(len(words), bool)
                 best, score = np.zeros(len(words), np.int64), np.zeros(len(words))
+                chance = known
             else:
                 shares = filters.shares(words)
                 best, score = shares.argmax(1), shares.max(1)
+                grams = pc.binary_length(words).to_numpy(zero_copy_only=False) - GRAM_BYTES + 1
+                chance = known & (grams >= LEAST_GRAMS) & (
+                    score * grams <= CHANCE_DEVIATIONS * np.sqrt(filters.false_positive[best] * np.maximum(grams, 0)))
             names = np.array([*filters.languages, UNDETERMINED], object)[np.where(known, best, -1)]
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))],
-                                             ["lang_pred", "lang_score"])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)),
+                                              pa.array(chance)], ["lang_pred", "lang_score", "by_chance"])
 
-    predict = F.arrow_udf(identify, "lang_pred string, lang_score double")
+    predict = F.arrow_udf(identify, "lang_pred string, lang_score double, by_chance boolean")
     return documents.select(F.struct("*").alias("document"), predict(F.col("text").cast("string")).alias("language"))
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """The documents, all columns, without those in no language: null texts and
-    texts without any letter.
+    """The documents, all columns, without those in no known language: null
+    texts, texts without any letter, and those that match no language better
+    than by chance.
 
     The languages are learned from the rows that have text and lang.  If there
     are none, every text with a letter stays.
     """
     filters = learn_languages(documents)
     found = identify_languages(documents, filters)
-    known = F.col("language.lang_pred") != UNDETERMINED if filters.languages else F.col("document.text").rlike(r"\p{L}")
+    known = ((F.col("language.lang_pred") != UNDETERMINED) & ~F.col("language.by_chance") if filters.languages
+             else F.col("document.text").rlike(r"\p{L}"))
     return found.filter(known).select("document.*")

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 from roadpulse.llm import jobs
-from roadpulse.llm.language_id import (GRAM_BYTES, LanguageFilters, identify_languages, learn_languages, normalised)
+from roadpulse.llm.language_id import (GRAM_BYTES, LanguageFilters, identify_languages, keep_known_languages,
+                                       learn_languages, normalised)
 
 SAMPLES = {"en": "the thing that he was thinking of", "fr": "les élèves étaient dans la forêt"}
 
@@ -47,3 +48,17 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     rows = [r for r in jobs.document_languages(spark, folder).collect() if r.held_out]
     assert len(rows) > 200
     assert np.mean([r.lang_pred == labels[r.doc_id] for r in rows]) > 0.98
+
+
+def test_only_texts_in_unknown_languages_are_dropped(spark, data_dir):
+    rows = jobs.read(spark, os.path.join(data_dir, "sf0.01"), "documents").select("doc_id", "text", "lang").collect()
+    learned = [tuple(r) for r in rows if r.doc_id % 4]
+    # Made-up noise: every fifth letter is another one.
+    noisy = lambda t: "".join("q" if i % 5 == 0 and c.isalpha() else c for i, c in enumerate(t))
+    others = [r.text for r in rows if r.doc_id % 4 == 0 and r.text]
+    clean = [*others, *(t[:40] for t in others), *(noisy(t[:300]) for t in others)]
+    foreign = ["Река дважды поворачивает перед старой мельницей и течёт к гавани. " * 5, "河流在老磨坊前转了两个弯然后直奔城镇的港口" * 5]
+    asked = [(10**6 + i, t, None) for i, t in enumerate(clean + foreign)]
+    kept = keep_known_languages(spark.createDataFrame(learned + asked, "doc_id long, text string, lang string"))
+    left = {r.doc_id for r in kept.filter("doc_id >= 1000000").collect()}
+    assert [t for i, t, _ in asked if i not in left] == foreign
