@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (decontamination, language_id, licenses, near_dedup, packing, secrets, token_counts,
-                            url_filter)
+from roadpulse.llm import (decontamination, language_id, lexical_search, licenses, near_dedup, packing, secrets,
+                            source_divergence, token_counts, url_filter, vector_search)
 from roadpulse.session import table_path
 
 
@@ -65,3 +65,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, and which one."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth of them."""
+    return vector_search.search_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return source_divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most terms with each benchmark item."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
