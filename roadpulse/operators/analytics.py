@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import SLIDE_SECONDS, STATUS_CLEAR, STATUS_CONGESTED, STATUS_SLOW
 
+# Congestion that starts on a neighbour within this time counts as spread.
+SPREAD_SECONDS = 300
+
 
 def segment_hourly_profile(last: DataFrame) -> DataFrame:
     """Per segment and hour of day: windows, mean speed and pings."""
@@ -45,8 +48,9 @@ def congestion_episodes(last: DataFrame, slide_seconds: int = SLIDE_SECONDS) ->
     one slide after the previous one (gaps and islands)."""
     cong = last.filter(F.col("status") == STATUS_CONGESTED)
     w = Window.partitionBy("segment_id").orderBy("window_start")
-    run = (F.unix_micros("window_start") - F.row_number().over(w) * F.lit(slide_seconds * 1_000_000))
-    return (cong.withColumn("_run", run)
+    since = F.unix_micros("window_start") - F.unix_micros(F.lag("window_start").over(w))
+    begins = F.coalesce(since != slide_seconds * 1_000_000, F.lit(True)).cast("int")
+    return (cong.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(w))
                 .groupBy("segment_id", "_run")
                 .agg(F.min("window_start").alias("episode_start"),
                      F.max_by("window_end", "window_start").alias("episode_end"),
@@ -80,3 +84,34 @@ def speed_anomalies(last: DataFrame, min_windows: int = 20, z_limit: float = 3.0
     return (rows.join(stats, ["segment_id", "_h"])
                 .filter(F.abs(F.col("_x") - F.col("group_mean")) > F.lit(z_limit) * F.col("group_std"))
                 .select("segment_id", "window_start", "avg_speed", "group_mean", "group_std", z.alias("z")))
+
+
+def congestion_spread(episodes: DataFrame, neighbors: DataFrame, within_seconds: int = SPREAD_SECONDS) -> DataFrame:
+    """Per ordered pair of neighbouring segments, how often congestion on the
+    first is followed by congestion that starts on the second.
+
+    Only later starts within ``within_seconds`` count, the first of them for
+    the delay.  Starts are matched by time buckets of that length: the follower
+    lies in the same bucket or the next.
+    """
+    starts = episodes.select("segment_id", "episode_start")
+    span = within_seconds * 1_000_000
+    bucket = F.floor(F.unix_micros("episode_start") / F.lit(span))
+    pairs = neighbors.select(F.explode(F.array(
+        F.struct(F.col("segment_a").alias("from_segment"), F.col("segment_b").alias("to_segment")),
+        F.struct(F.col("segment_b").alias("from_segment"), F.col("segment_a").alias("to_segment")))).alias("_p")).select("_p.*")
+    leading = (starts.join(pairs, F.col("segment_id") == F.col("from_segment"))
+                     .select("from_segment", "to_segment", F.col("episode_start").alias("_led"),
+                             F.explode(F.array(bucket, bucket + 1)).alias("_bucket")))
+    following = starts.select(F.col("segment_id").alias("to_segment"), bucket.alias("_bucket"), "episode_start")
+    delay = F.unix_micros("episode_start") - F.unix_micros("_led")
+    followed = (leading.join(following, ["to_segment", "_bucket"]).withColumn("_delay", delay)
+                       .filter((F.col("_delay") > 0) & (F.col("_delay") <= span))
+                       .groupBy("from_segment", "to_segment", "_led").agg(F.min("_delay").alias("_delay"))
+                       .groupBy("from_segment", "to_segment")
+                       .agg(F.count(F.lit(1)).alias("followed"), (F.avg("_delay") / F.lit(1e6)).alias("mean_delay_s")))
+    counts = starts.groupBy(F.col("segment_id").alias("from_segment")).agg(F.count(F.lit(1)).alias("episodes"))
+    return (pairs.join(counts, "from_segment").join(followed, ["from_segment", "to_segment"], "left")
+                 .withColumn("followed", F.coalesce("followed", F.lit(0)))
+                 .select("from_segment", "to_segment", "episodes", "followed",
+                         (F.col("followed") / F.col("episodes")).alias("share"), "mean_delay_s"))

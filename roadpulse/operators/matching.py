@@ -103,6 +103,8 @@ def nearest_segment(pings: DataFrame, segments: DataFrame, radius_km: float = MA
     """
     cands = (segment_candidates(segments, radius_km)
              .withColumnRenamed("cell_row", "_cell_row").withColumnRenamed("cell_col", "_cell_col"))
+    if pings.isStreaming:
+        cands = cands.persist()  # else every micro-batch would derive it anew
     if _small_enough(segments, broadcast_limit):
         cands = F.broadcast(cands)
     keyed = with_point_cell(pings, lat_col, lon_col, "_cell_row", "_cell_col", radius_km)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import MAX_PLAUSIBLE_KMH, MIN_PLAUSIBLE_KMH, UNKNOWN_SEGMENT
 from roadpulse.functions.geo import is_finite
+from roadpulse.operators.cleaning import vehicle_key
 from roadpulse.sources.tables import RAW_PING_FIELDS
 
 
@@ -60,3 +61,15 @@ def late_arrival_profile(typed: DataFrame) -> DataFrame:
     counts = (typed.filter(F.col("event_time").isNotNull())
                    .groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows")))
     return _with_share(counts, "bucket")
+
+
+def unmapped_roads(matched: DataFrame) -> DataFrame:
+    """Pings without a segment by squares of 0.01 degrees, to find roads that the
+    catalogue lacks.  Positions off the globe are left out; the mean is over
+    finite speeds."""
+    lost = matched.filter((F.col("segment_id") == UNKNOWN_SEGMENT) & F.col("latitude").between(-90, 90)
+                          & F.col("longitude").between(-180, 180))
+    square = lambda name: F.floor(F.col(name) * F.lit(100.0)).cast("bigint")
+    return (lost.groupBy(square("latitude").alias("cell_lat"), square("longitude").alias("cell_lon"))
+                .agg(F.count(F.lit(1)).alias("pings"), F.countDistinct(vehicle_key()).alias("vehicles"),
+                     F.avg(F.when(is_finite("speed"), F.col("speed").cast("double"))).alias("mean_speed")))

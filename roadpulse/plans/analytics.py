@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from roadpulse.plans import pings
 from roadpulse.session import use_utc
 from roadpulse.sources.tables import read_history, read_pings, read_segments
 
+# The backtest of the forecast learns from the windows before this time.
+LEARN_BEFORE = datetime(2026, 2, 15)
+
 
 def _last(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
@@ -46,6 +51,23 @@ def gps_jump_flags(spark: SparkSession, root: str) -> DataFrame:
     return trips.jump_flags(vehicle_trip_speed(spark, root))
 
 
+def trip_od_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips between every origin and destination segment."""
+    return trips.trip_od_matrix(pings.on_road_pings(spark, root))
+
+
+def congestion_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How often congestion on a segment is followed by it on a neighbour."""
+    return analytics.congestion_spread(congestion_episodes(spark, root),
+                                       matching.segment_neighbors(read_segments(spark, root)))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often the forecast is right on the last two weeks, which it has not
+    learned from."""
+    return forecast.backtest(_last(spark, root), LEARN_BEFORE)
+
+
 def vehicle_activity(spark: SparkSession, root: str) -> DataFrame:
     return trips.vehicle_activity(pings.on_road_pings(spark, root))
 

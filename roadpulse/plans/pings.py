@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import haversine_km
-from roadpulse.operators import cleaning, matching, windows
+from roadpulse.operators import cleaning, matching, quality, windows
 from roadpulse.session import use_utc
 from roadpulse.sources.tables import read_pings, read_segments
 
@@ -119,3 +119,8 @@ def silent_segments(spark: SparkSession, root: str) -> DataFrame:
     used = on_road_pings(spark, root).select("segment_id").distinct()
     segs = read_segments(spark, root).select("segment_id", "ord", "name")
     return segs.join(used, "segment_id", "left_anti")
+
+
+def unmapped_roads(spark: SparkSession, root: str) -> DataFrame:
+    """Squares where vehicles drive although no segment is near."""
+    return quality.unmapped_roads(matched_pings(spark, root))

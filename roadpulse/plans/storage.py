@@ -14,7 +14,7 @@ from roadpulse.sinks import archive as archive_sink
 from roadpulse.sinks import history as history_sink
 from roadpulse.sources.tables import read_history, read_segments
 
-# Archive hours ending at or before this time are closed and get compacted.
+# Archive hours ending before this time are closed and get compacted.
 COMPACT_CLOSED_BEFORE = datetime(2026, 2, 28, 21, 0, 0)
 
 

@@ -1,26 +1,27 @@
-"""Streaming jobs over the landed ping log, computed as exact replays.
-
-The landed log is complete, so the micro-batch results (revisions per
-epoch, late pairs, watermarks, final state) are computed for all epochs at
-once with :mod:`roadpulse.streaming.replay`, and written through the same
-sinks the live job uses, one call for all epochs.  Each sink writes its
-epochs idempotently, so the tables equal those of a live run that processed
-the epochs one by one.
+"""Streaming jobs over the landed ping log.
+
+Some run the live job over the log, one trigger interval per micro-batch
+(:mod:`roadpulse.streaming.landed`).  Where only the result matters, or Spark
+does not hand it out (late pings), all epochs are computed at once with
+:mod:`roadpulse.streaming.replay` and written through the same sinks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import cleaning, matching, windows
+from roadpulse.operators import cleaning, matching, repair, windows
 from roadpulse.session import new_output_root, use_utc
 from roadpulse.sinks import archive as archive_sink
 from roadpulse.sinks import history as history_sink
 from roadpulse.sinks import state as state_sink
 from roadpulse.sinks.history import WINDOW_COLUMNS
 from roadpulse.sources.tables import read_pings, read_segments
-from roadpulse.streaming import replay
+from roadpulse.streaming import job, landed, replay
 
 STREAM_COLUMNS = ["epoch", "vehicle_id", "event_time", "latitude", "longitude", "speed"]
 
@@ -31,16 +32,48 @@ def landed_with_epochs(spark: SparkSession, root: str) -> DataFrame:
     return pings.withColumn("epoch", replay.micro_batch("arrival_time"))
 
 
-def matched_with_epochs(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
+def matched_with_epochs(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned, matched pings with their micro-batch number."""
-    landed = landed if landed is not None else landed_with_epochs(spark, root)
-    typed = cleaning.drop_incomplete(cleaning.type_pings(landed)).select(*STREAM_COLUMNS)
+    typed = cleaning.drop_incomplete(cleaning.type_pings(landed_with_epochs(spark, root))).select(*STREAM_COLUMNS)
     return matching.drop_unmatched(matching.nearest_segment(typed, read_segments(spark, root)))
 
 
+def live_revisions(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, Callable[[int], int]]:
+    """The live job over the landed pings, and the epoch of each micro-batch."""
+    own = landed.stream_session(spark)
+    stream, epoch_of = landed.stream_epochs(landed_with_epochs(own, root), f"{out}/landing")
+    return job.window_revisions(stream, read_segments(own, root)), epoch_of
+
+
+def live_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history that the live job leaves."""
+    use_utc(spark)
+    out = new_output_root(spark, "stream")
+    revisions, epoch_of = live_revisions(spark, root, out)
+    sink = job.HistoryOnly(out, epoch_of)
+    landed.run(revisions, sink, out)
+    return history_sink.read_history_store(spark, sink.history)
+
+
 def stream_window_stats(spark: SparkSession, root: str) -> DataFrame:
     """Window revisions per micro-batch, as the update-mode stream emits them."""
-    return replay.revisions(matched_with_epochs(spark, root))
+    return live_history(spark, root).select("epoch", *WINDOW_COLUMNS)
+
+
+def stream_equals_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Windows in which the stream counted fewer pings than the batch job."""
+    batch = windows.window_stats(matched_all(spark, root))
+    return repair.differing_windows(batch, live_history(spark, root)).drop("window_end")
+
+
+def history_late_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the history that the stream leaves, repairs it, and returns the
+    rows that the repair appended."""
+    path = new_output_root(spark, "repair") + "/history"
+    history_sink.write_history(replay.revisions(matched_with_epochs(spark, root)), path)
+    epoch = repair.repair_history(spark, path, windows.window_stats(matched_all(spark, root)))
+    return (history_sink.read_history_store(spark, path).filter(F.col("epoch") == epoch)
+                        .select(*WINDOW_COLUMNS, "epoch"))
 
 
 def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +81,19 @@ def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watermark_per_batch(spark: SparkSession, root: str) -> DataFrame:
-    landed = landed_with_epochs(spark, root)
-    return replay.batch_report(landed, matched_with_epochs(spark, root, landed))
+    """Input, watermark and late pings of each micro-batch, as the stream reports
+    them while it runs."""
+    use_utc(spark)
+    out = new_output_root(spark, "figures")
+    revisions, epoch_of = live_revisions(spark, root, out)
+    streams, figures, sink = revisions.sparkSession.streams, landed.BatchFigures(), job.HistoryOnly(out, epoch_of)
+    streams.addListener(figures)
+    try:
+        landed.run(revisions, sink, out)
+        figures.ended.wait()
+    finally:
+        streams.removeListener(figures)
+    return landed.batch_report(figures, epoch_of, history_sink.read_history_store(spark, sink.history))
 
 
 def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
@@ -111,38 +155,32 @@ def matched_all(spark: SparkSession, root: str) -> DataFrame:
     return on_road_pings(spark, root)
 
 
-def stream_restart(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
-    """Stop the stream after a micro-batch, mid-write, and restart it.
+class StopsOnce(job.FanOut):
+    """Fails once, in the middle of an epoch: its state is written, its history is
+    not."""
 
-    The first run commits epochs up to ``stop_after`` (by default the middle
-    epoch) and dies while writing the next one: its state version is written,
-    history and archive are not.  The restarted run takes the committed epoch
-    from the commit log under the checkpoint folder and rewrites every epoch
-    after it; each sink overwrites its own epoch, so the result equals one
-    uninterrupted run.
-    """
-    revs = replay.revisions(matched_with_epochs(spark, root)).persist()
-    try:
-        epochs = [r[0] for r in revs.select("epoch").distinct().orderBy("epoch").collect()]
-        if not epochs:
-            return revs.select("epoch", *WINDOW_COLUMNS)
-        stop = stop_after if stop_after is not None else epochs[len(epochs) // 2]
-        out = new_output_root(spark, "restart")
-        commits = f"{out}/checkpoint/commits"
-        first = revs.filter(F.col("epoch") <= stop)
-        fan_out(spark, first, out)
-        spark.createDataFrame([(stop,)], "epoch bigint").write.mode("overwrite").parquet(f"{commits}/{stop}")
-        torn = [e for e in epochs if e > stop][:1]
-        if torn:
-            state_sink.write_state(spark, revs.filter(F.col("epoch") == torn[0]).select(*WINDOW_COLUMNS, "epoch"),
-                                   f"{out}/state", epoch=torn[0])
-        committed = max(int(d) for d in _committed(spark, commits))
-        fan_out(spark, revs.filter(F.col("epoch") > committed), out)
-        return history_sink.read_history_store(spark, f"{out}/history").select("epoch", *WINDOW_COLUMNS)
-    finally:
-        revs.unpersist()
+    stop_at: int | None = None
+
+    def write_history(self, batch: DataFrame, epoch: int) -> None:
+        if epoch == self.stop_at:
+            self.stop_at = None
+            raise InterruptedError(f"stopped while writing epoch {epoch}")
+        super().write_history(batch, epoch)
 
 
-def _committed(spark: SparkSession, commits: str) -> list[str]:
-    from roadpulse.sinks import files
-    return files.list_dirs(spark, commits)
+def stream_restart(spark: SparkSession, root: str, stop_after: int = 80) -> DataFrame:
+    """Stops the stream in the micro-batch after the first ``stop_after``, starts
+    it again from its checkpoint, and returns the history, which equals that of
+    one uninterrupted run."""
+    use_utc(spark)
+    out = new_output_root(spark, "restart")
+    revisions, epoch_of = live_revisions(spark, root, out)
+    sink = StopsOnce(out, epoch_of, with_archive=False)
+    sink.stop_at = epoch_of(stop_after)
+    try:
+        landed.run(revisions, sink, out)
+    except StreamingQueryException:
+        if sink.stop_at is not None:
+            raise
+        landed.run(revisions, sink, out)
+    return history_sink.read_history_store(spark, sink.history).select("epoch", *WINDOW_COLUMNS)

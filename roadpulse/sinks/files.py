@@ -34,32 +34,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    return fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst))
-
-
 def delete(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.delete(p, True)
 
 
-def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
-    fs, p = _fs(spark, path)
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        if it.next().getPath().getName().endswith(suffix):
-            n += 1
-    return n
-
-
-def mkdirs(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.mkdirs(p)
-
-
 def order_by_time(spark: SparkSession, folders: list[str]) -> None:
     """Give the files of each folder a later modification time than those of
     the folder before it."""

@@ -2,14 +2,16 @@
 stream of micro-batches, including late data and a restart."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.sinks.history import read_history_store
+from roadpulse.operators import repair, windows
+from roadpulse.plans import streams
+from roadpulse.sinks.history import read_history_store, write_history
 from roadpulse.sinks.state import read_state
-from roadpulse.sources.tables import RAW_PING_SCHEMA, ROAD_SEGMENTS_SCHEMA
+from roadpulse.sources.tables import GPS_PINGS_SCHEMA, RAW_PING_SCHEMA, ROAD_SEGMENTS_SCHEMA
 from roadpulse.streaming import job, replay
 
 SEGMENT = ("segment_1", 1, 10.98, 106.75, "Ngã tư 550 Area", [(10.985, 106.75), (10.975, 106.75)])
@@ -115,3 +117,55 @@ def test_restart_equals_uninterrupted_run(spark, scratch):
     out = run_live(spark, scratch, range(len(SCRIPT)), stop_after=2)
     hist = read_history_store(spark, f"{out}/history")
     assert as_sets(by_epoch(hist)) == EXPECTED
+
+
+@pytest.fixture
+def landed(spark, scratch):
+    """The scripted pings as a landed table, one trigger interval for each micro-batch."""
+    rows = [(*r, datetime(2024, 1, 1, 1) + timedelta(seconds=90 * i)) for i in range(len(SCRIPT)) for r in batch_rows(i)]
+    spark.createDataFrame(rows, GPS_PINGS_SCHEMA).write.parquet(f"{scratch}/gps_pings.parquet")
+    spark.createDataFrame([SEGMENT], ROAD_SEGMENTS_SCHEMA).write.parquet(f"{scratch}/road_segments.parquet")
+    return scratch
+
+
+def test_stream_stopped_between_two_writes_loses_nothing(spark, landed):
+    for stop in (0, 2, len(SCRIPT) - 1):
+        assert as_sets(by_epoch(streams.stream_restart(spark, landed, stop))) == EXPECTED
+
+
+def test_live_figures_equal_the_replay(spark, landed):
+    live = streams.watermark_per_batch(spark, landed)
+    replayed = replay.batch_report(streams.landed_with_epochs(spark, landed), streams.matched_with_epochs(spark, landed))
+    assert sorted(live.collect()) == sorted(replayed.select(live.columns).collect())
+    assert sum(r.dropped for r in live.collect()) == 3
+
+
+def test_differences_and_repair_of_late_windows(spark, landed):
+    wrong = {(r.window_start.strftime("%H:%M:%S"), r.batch_count, r.stream_count, r.dropped)
+             for r in streams.stream_equals_batch(spark, landed).collect()}
+    assert wrong == {("00:00:00", 5, 3, 2), ("23:59:30", 2, 1, 1)}
+    appended = streams.history_late_repair(spark, landed).collect()
+    assert {(r.window_start.strftime("%H:%M:%S"), r.vehicle_count) for r in appended} == {(t, n) for t, n, *_ in wrong}
+
+
+def test_second_repair_appends_nothing_and_later_batches_leave_it(spark, landed):
+    path, batch = f"{landed}/history", windows.window_stats(streams.matched_all(spark, landed))
+    revisions = replay.revisions(streams.matched_with_epochs(spark, landed))
+    write_history(revisions, path)
+    first = repair.repair_history(spark, path, batch)
+    repaired = read_history_store(spark, path).count()
+    assert repaired == revisions.count() + 2
+    repair.repair_history(spark, path, batch)
+    write_history(revisions, path)  # the stream replays its epochs
+    assert read_history_store(spark, path).count() == repaired
+    assert read_history_store(spark, path).filter(F.col("epoch") == first).count() == 2
+    assert repair.differing_windows(batch, read_history_store(spark, path)).count() == 0
+
+
+def test_console_prints_every_updated_window(spark, scratch):
+    segments = spark.createDataFrame([SEGMENT], ROAD_SEGMENTS_SCHEMA)
+    spark.createDataFrame(batch_rows(0), RAW_PING_SCHEMA).coalesce(1).write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema(RAW_PING_SCHEMA).parquet(f"{scratch}/src")
+    query = job.start_console(job.window_revisions(stream, segments))
+    query.awaitTermination()
+    assert query.recentProgress[0].sink.numOutputRows == 3
