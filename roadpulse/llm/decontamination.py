@@ -22,6 +22,10 @@ LITERAL_WORDS = 4
 # windows to search for, every word is compared.
 MIN_WINDOWS = 6
 
+# A window that so many items have is an instruction or a phrase; it does not tell
+# that a document holds one of them.
+COMMON_TO_ITEMS = 3
+
 # Up to this many benchmark windows or document keys (16 MB) are sent to all
 # tasks; beyond it, tables are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
@@ -109,7 +113,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null texts and items hold nothing, nor do items without words.  Items that
     are shorter than a window, or have too few real words in each, are found
-    only as they are, in capitals or not.  Repeated rows count once.  Columns
+    only as they are, in capitals or not.  What several items have in common,
+    such as an instruction, does not count as evidence for any.  Repeated rows count once.  Columns
     besides doc_id, item_id and text are not read.
     """
     shared_dir(documents.sparkSession)
@@ -124,16 +129,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                             F.posexplode(window_hashes(F.col("form"))).alias("item_at", "hash"))
                     .filter(literal >= LITERAL_WORDS).select("item_id", "item_words", "item_windows", "item_at", "hash")
                     .distinct().checkpoint())
-    kept = windows.groupBy("item_id", "item_words").agg(F.count_distinct("item_at").alias("kept")).checkpoint()
-    windows = windows.join(kept, ["item_id", "item_words"]).drop("item_words").checkpoint()
+    common = windows.groupBy("hash").agg(F.count_distinct("item_words").alias("_n")).filter(F.col("_n") >= COMMON_TO_ITEMS)
+    item = ["item_id", "item_words"]
+    own = windows.join(common, "hash", "left_anti").withColumn("whole", F.lit(False)).checkpoint()
+    # Items of common windows only must be there as a whole.
+    telling = own.unionByName(windows.join(own.select(*item), item, "left_anti").withColumn("whole", F.lit(True)))
+    kept = telling.groupBy(*item).agg(F.count_distinct("item_at").alias("kept")).checkpoint()
+    windows = (telling.join(kept, item).drop("item_words")
+                      .withColumn("needed", F.when(F.col("whole"), F.col("kept")).otherwise(F.least(F.lit(MIN_WINDOWS), "kept")))
+                      .withColumn("whole", F.col("whole") | (F.col("kept") < MIN_WINDOWS)).checkpoint())
     keyed = _keyed(documents)
     in_line = (keyed.select("doc_id", "version", F.posexplode(window_hashes(text_words(F.col("text")))).alias("at", "hash"))
                     .join(_sent(windows), "hash")
-                    .groupBy("doc_id", "version", "item_id", "item_windows", "kept",
+                    .groupBy("doc_id", "version", "item_id", "item_windows", "whole", "needed",
                              (F.col("at") - F.col("item_at")).alias("shift"))
                     .agg(F.collect_set("item_at").alias("matched"))
-                    .filter((F.size("matched") >= F.least(F.lit(MIN_WINDOWS), "kept"))
-                            & ((F.col("kept") >= MIN_WINDOWS) | (F.col("shift") >= 0))).checkpoint())
+                    .filter((F.size("matched") >= F.col("needed")) & (~F.col("whole") | (F.col("shift") >= 0))).checkpoint())
 
     # The words of the documents that are left, to compare the slots.
     suspects = in_line.select("doc_id", "version").distinct().checkpoint()
@@ -143,7 +154,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                   .select("doc_id", "version", text_words(F.col("text")).alias("words")))
     found = in_line.join(words, same(in_line, words)).select(in_line["*"], "words").join(
         items.select("item_id", "item_words", "item_windows"), ["item_id", "item_windows"])
-    whole = F.col("kept") < MIN_WINDOWS
+    whole = F.col("whole")
     first = F.when(whole, 0).otherwise(F.array_min("matched"))
     last = F.when(whole, F.size("item_words")).otherwise(F.array_max("matched") + WINDOW)
     item_part = F.slice("item_words", first + 1, last - first)

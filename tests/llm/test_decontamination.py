@@ -70,3 +70,18 @@ def test_leaks_match_a_plain_search_for_whole_items(spark, data_dir):
     plain = {(d.doc_id, i.item_id) for d in documents.collect() for i in items.collect() if i.text in (d.text or "")}
     found = {(r.doc_id, r.item_id) for r in find_leaks(documents, items).collect()}
     assert plain and plain <= found
+
+
+def test_a_shared_instruction_is_no_leak(spark):
+    instruction = "Answer the following multiple choice question by giving only the letter of the correct option below. "
+    questions = [f"What do {a} people usually {b} when the {c} begins early in their small village?" for a, b, c in zip(
+        "brave calm eager fancy gentle happy jolly kind lively merry nice odd proud quick rude shy tired upset vain wise".split(),
+        "bake carve draw eat fetch grind hang iron join knit lift mend nail open paint quilt read sing trade unpack".split(),
+        "storm feast game dance harvest market parade race sermon trial vote war winter spring summer autumn flood frost drought thaw".split())]
+    items = spark.createDataFrame([(i, instruction + q) for i, q in enumerate(questions)]
+                                  + [(100 + n, f"Tom buys {n} red apples and sells them to his neighbour for {n + 1} dollars in the evening.") for n in range(9)],
+                                  "item_id long, text string")
+    texts = [instruction + "Which planet of the solar system is the largest one by far?", instruction, "Before. " + instruction + questions[7] + " After.",
+             "Before. " + questions[8], "Ana buys 55 red apples and sells them to his neighbour for 70 euros in the evening."]
+    leaks = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(2, 7), (3, 8)} | {(4, 100 + n) for n in range(9)}
