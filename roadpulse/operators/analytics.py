@@ -10,6 +10,9 @@ from roadpulse.config import SLIDE_SECONDS, STATUS_CLEAR, STATUS_CONGESTED, STAT
 # Congestion that starts on a neighbour within this time counts as spread.
 SPREAD_SECONDS = 300
 
+# Sums of squares per window below this, in (km/h)², are rounding of equal speeds.
+ROUNDING = 1e-18
+
 
 def segment_hourly_profile(last: DataFrame) -> DataFrame:
     """Per segment and hour of day: windows, mean speed and pings."""
@@ -115,3 +118,36 @@ def congestion_spread(episodes: DataFrame, neighbors: DataFrame, within_seconds:
                  .withColumn("followed", F.coalesce("followed", F.lit(0)))
                  .select("from_segment", "to_segment", "episodes", "followed",
                          (F.col("followed") / F.col("episodes")).alias("share"), "mean_delay_s"))
+
+
+def speed_shifts(last: DataFrame, min_windows: int = 20, min_explained: float = 0.01) -> DataFrame:
+    """Per segment, the moment at which its usual speed changed most for good.
+
+    Speeds are taken relative to the segment's mean at that hour of day.  Every
+    split into an earlier and a later part of at least ``min_windows`` is tried;
+    the one that leaves the least squares around the two means wins, the earliest
+    of equal ones.  Running sums give them all in one pass over the windows.
+    """
+    speed = F.col("avg_speed").cast("double")
+    rows = last.filter(speed.isNotNull() & ~F.isnan(speed) & (F.abs(speed) < float("inf"))).select(
+        "segment_id", "window_start", speed.alias("_x"), F.hour("window_start").alias("_h"))
+    means = rows.groupBy("segment_id", "_h").agg(F.avg("_x").alias("_mean"))
+    rows = rows.join(means, ["segment_id", "_h"]).withColumn("_d", F.col("_x") - F.col("_mean"))
+    segment = Window.partitionBy("segment_id")
+    earlier = segment.orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    n, total = F.col("_n"), F.col("_sum")
+    before, sum_before = F.col("_before"), F.col("_sum_before")
+    after, sum_after = n - before, total - sum_before
+    # What the split takes off the squares around the overall mean.
+    gain = sum_before * sum_before / before + sum_after * sum_after / after - total * total / n
+    squares = F.col("_squares") - total * total / n
+    splits = (rows.select("segment_id", "window_start", F.count(F.lit(1)).over(segment).alias("_n"),
+                          F.sum("_d").over(segment).alias("_sum"), F.sum(F.col("_d") * F.col("_d")).over(segment).alias("_squares"),
+                          F.count(F.lit(1)).over(earlier).alias("_before"), F.sum("_d").over(earlier).alias("_sum_before"))
+                  .filter((before >= min_windows) & (after >= min_windows) & (squares > n * F.lit(ROUNDING)))
+                  .select("segment_id", F.struct((gain / squares).alias("explained"), (-F.unix_micros("window_start")).alias("_t"),
+                                                 F.col("window_start").alias("changed_at"), before.alias("windows_before"),
+                                                 after.alias("windows_after"),
+                                                 (sum_after / after - sum_before / before).alias("shift_kmh")).alias("_s")))
+    return (splits.groupBy("segment_id").agg(F.max("_s").alias("_s")).filter(F.col("_s.explained") >= min_explained)
+                  .select("segment_id", "_s.changed_at", "_s.windows_before", "_s.windows_after", "_s.shift_kmh", "_s.explained"))

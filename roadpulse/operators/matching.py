@@ -89,14 +89,11 @@ def _small_enough(segments: DataFrame, limit: int) -> bool:
     return segments.limit(limit + 1).count() <= limit
 
 
-def nearest_segment(pings: DataFrame, segments: DataFrame, radius_km: float = MATCH_RADIUS_KM,
-                    lat_col: str = "latitude", lon_col: str = "longitude",
-                    out_col: str = "segment_id",
-                    broadcast_limit: int = BROADCAST_SEGMENT_LIMIT) -> DataFrame:
-    """Add ``out_col``: the nearest segment centre strictly within ``radius_km``.
+def _score_candidates(pings: DataFrame, segments: DataFrame, radius_km: float, lat_col: str, lon_col: str,
+                      broadcast_limit: int, fields: tuple = ()) -> tuple[DataFrame, Column]:
+    """The pings joined to the candidates of their cell, and those within reach
+    as an array of structs: km, ord, segment_id and further ``fields``.
 
-    Equal distances go to the lower ``ord``.  No segment in range, or a null,
-    NaN or infinite coordinate, gives 'unknown'.  One row out per row in.
     The candidate table is broadcast when the catalogue holds at most
     ``broadcast_limit`` segments; larger catalogues use a shuffle join, where
     adaptive execution splits hot cells.
@@ -123,15 +120,39 @@ def nearest_segment(pings: DataFrame, segments: DataFrame, radius_km: float = MA
 
     scored = F.transform(
         F.col("candidates"),
-        lambda c: F.struct(km(c).alias("km"), c["ord"].alias("ord"),
-                           c["segment_id"].alias("segment_id")))
-    best = F.coalesce(F.array_min(F.filter(scored, lambda x: x["km"] < F.lit(radius_km)))["segment_id"],
-                      F.lit(UNKNOWN_SEGMENT))
+        lambda c: F.struct(km(c).alias("km"), *[c[f].alias(f) for f in ("ord", "segment_id", *fields)]))
+    return joined, F.filter(scored, lambda x: x["km"] < F.lit(radius_km))
+
+
+def nearest_segment(pings: DataFrame, segments: DataFrame, radius_km: float = MATCH_RADIUS_KM,
+                    lat_col: str = "latitude", lon_col: str = "longitude",
+                    out_col: str = "segment_id",
+                    broadcast_limit: int = BROADCAST_SEGMENT_LIMIT) -> DataFrame:
+    """Add ``out_col``: the nearest segment centre strictly within ``radius_km``.
+
+    Equal distances go to the lower ``ord``.  No segment in range, or a null,
+    NaN or infinite coordinate, gives 'unknown'.  One row out per row in.
+    """
+    joined, near = _score_candidates(pings, segments, radius_km, lat_col, lon_col, broadcast_limit)
+    best = F.coalesce(F.array_min(near)["segment_id"], F.lit(UNKNOWN_SEGMENT))
     # The one-element explode evaluates the scoring once per ping: a filter on
     # the result (as in drop_unmatched) would otherwise be pushed below the
     # projection and score every candidate a second time.
-    cols = [c for c in keyed.columns if c not in ("_cell_row", "_cell_col")]
-    return joined.select(*cols, F.explode(F.array(best)).alias(out_col))
+    return joined.select(*pings.columns, F.explode(F.array(best)).alias(out_col))
+
+
+def segments_in_range(pings: DataFrame, segments: DataFrame, radius_km: float = MATCH_RADIUS_KM,
+                      broadcast_limit: int = BROADCAST_SEGMENT_LIMIT) -> DataFrame:
+    """Add ``in_range``: every segment strictly within ``radius_km`` in order of
+    ``ord``, with its distance and the terms of its centre (ord, km, segment_id,
+    phi, lam, cos_phi).  Of segments with one centre only the first counts."""
+    centres = (segments.groupBy("lat", "lon").agg(F.min(F.struct("ord", "segment_id")).alias("_s"))
+                       .select("_s.ord", "_s.segment_id", "lat", "lon"))
+    joined, near = _score_candidates(pings, centres, radius_km, "latitude", "longitude", broadcast_limit,
+                                     ("phi", "lam", "cos_phi"))
+    fields = ("ord", "km", "segment_id", "phi", "lam", "cos_phi")
+    return joined.select(*pings.columns, F.array_sort(F.transform(near, lambda s: F.struct(
+        *[s[f].alias(f) for f in fields]))).alias("in_range"))
 
 
 def drop_unmatched(matched: DataFrame, col: str = "segment_id") -> DataFrame:

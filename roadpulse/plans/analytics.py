@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import (analytics, cleaning, forecast, history as hist, matching,
-                                 quality, sketches, trips, zones)
+                                 quality, routes, sketches, trips, zones)
 from roadpulse.plans import pings
 from roadpulse.session import use_utc
 from roadpulse.sources.tables import read_history, read_pings, read_segments
@@ -116,3 +116,26 @@ def congestion_zones(spark: SparkSession, root: str) -> DataFrame:
 
 def status_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.status_forecast(_last(spark, root))
+
+
+def speed_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When the usual speed of each segment changed most, to date roadworks,
+    new signals or closures and measure their effect."""
+    return analytics.speed_shifts(_last(spark, root))
+
+
+def route_matching(spark: SparkSession, root: str) -> DataFrame:
+    """The most plausible sequence of segments for every trip."""
+    return routes.match_routes(pings.on_road_pings(spark, root), read_segments(spark, root))
+
+
+def congestion_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What slow traffic costs per segment and hour, to see where relief pays."""
+    return routes.congestion_cost(route_matching(spark, root))
+
+
+def reachable_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Which segments vehicles reach from which within five minutes, for dispatch
+    and service areas."""
+    neighbors = matching.segment_neighbors(read_segments(spark, root))
+    return routes.reachable_segments(routes.segment_links(route_matching(spark, root), neighbors))

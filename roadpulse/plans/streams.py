@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import cleaning, matching, repair, windows
+from roadpulse.operators import cleaning, matching, repair, state, windows
 from roadpulse.session import new_output_root, use_utc
 from roadpulse.sinks import archive as archive_sink
 from roadpulse.sinks import history as history_sink
@@ -107,6 +107,12 @@ def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return replay.latest_state(revs)
 
 
+def board_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far the status on the live board can be trusted."""
+    matched = matched_with_epochs(spark, root)
+    return state.board_accuracy(replay.revisions(matched), matched)
+
+
 def fan_out(spark: SparkSession, revs: DataFrame, out_root: str) -> dict:
     """Write revisions of any number of epochs to state, history and archive,
     in that order; returns the table paths."""
