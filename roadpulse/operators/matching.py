@@ -84,7 +84,7 @@ def segment_candidates(segments: DataFrame, radius_km: float = MATCH_RADIUS_KM)
                   .agg(F.collect_list(cand).alias("candidates")))
 
 
-def _small_enough(segments: DataFrame, limit: int) -> bool:
+def fits_broadcast(segments: DataFrame, limit: int = BROADCAST_SEGMENT_LIMIT) -> bool:
     """Whether the catalogue is small enough to broadcast to every task."""
     return segments.limit(limit + 1).count() <= limit
 
@@ -102,7 +102,7 @@ def _score_candidates(pings: DataFrame, segments: DataFrame, radius_km: float, l
              .withColumnRenamed("cell_row", "_cell_row").withColumnRenamed("cell_col", "_cell_col"))
     if pings.isStreaming:
         cands = cands.persist()  # else every micro-batch would derive it anew
-    if _small_enough(segments, broadcast_limit):
+    if fits_broadcast(segments, broadcast_limit):
         cands = F.broadcast(cands)
     keyed = with_point_cell(pings, lat_col, lon_col, "_cell_row", "_cell_col", radius_km)
     joined = keyed.join(cands, on=["_cell_row", "_cell_col"], how="left")
@@ -168,7 +168,7 @@ def enrich_segments(matched: DataFrame, segments: DataFrame) -> DataFrame:
     """
     dim = segments.select("segment_id", "name", F.col("lat").alias("segment_lat"),
                           F.col("lon").alias("segment_lon"))
-    if _small_enough(segments, BROADCAST_SEGMENT_LIMIT):
+    if fits_broadcast(segments):
         dim = F.broadcast(dim)
     return matched.join(dim, "segment_id", "left")
 

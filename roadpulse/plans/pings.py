@@ -66,9 +66,10 @@ def haversine_to_reported(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     pings = read_pings(spark, root).select("vehicle_id", "arrival_time", "segment_id_actual",
                                            "latitude", "longitude")
-    segs = read_segments(spark, root).select(F.col("segment_id").alias("segment_id_actual"),
-                                             F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
-    joined = pings.join(F.broadcast(segs), "segment_id_actual")
+    catalogue = read_segments(spark, root)
+    segs = catalogue.select(F.col("segment_id").alias("segment_id_actual"),
+                            F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    joined = pings.join(F.broadcast(segs) if matching.fits_broadcast(catalogue) else segs, "segment_id_actual")
     d = haversine_km("latitude", "longitude", "_lat", "_lon")
     missing = F.col("latitude").isNull() | F.col("longitude").isNull()
     return joined.select("vehicle_id", "arrival_time", "segment_id_actual", "latitude", "longitude",
