@@ -8,6 +8,8 @@ scope of the text.  An endpoint that holds a password is a whole credential.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 USER = r"""(?i:user(?:_?name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}"""
 KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+# Where copies of a key stand inside a path.
+SEGMENT = r"[A-Za-z0-9+_-]{20,}={0,2}"
 SCHEME = r"(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ftps?)(?:\+[a-z0-9]+)?://"
 ENDPOINT = rf"""{SCHEME}[^\s"'<>]{{4,}}"""
 KINDS = ("assign", "access", "hex", "user", "key", "endpoint", "password")
@@ -35,6 +39,32 @@ MASK = "[SECRET]"
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
+# Halving steps for a search in a sorted array; no text has 2^28 spans.
+STEPS = [1 << bit for bit in range(27, -1, -1)]
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once, although lambdas refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The sum up to each place, in as many passes as the size has binary digits.
+
+    Each pass adds the sum that ends where the one at this place begins.
+    """
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))))
+    return F.aggregate(passes, numbers, lambda sums, k: F.transform(
+        sums, lambda v, i: v + F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0))))
+
+
+def _last(items: Column, fits: Callable[[Column], Column]) -> Column:
+    """The last of the items that fits, where all before it fit as well; else null."""
+    at = F.aggregate(F.array(*map(F.lit, STEPS)), F.lit(-1), lambda at, step: F.when(
+        F.coalesce(fits(F.get(items, at + step)), F.lit(False)), at + step).otherwise(at))
+    return F.get(items, at)
+
+
 def _spans(text: Column, kind: str, pattern: str, gate: str | None = None, least: int = 0) -> Column:
     """Where a pattern matches, left to right, in characters.
 
@@ -47,29 +77,39 @@ def _spans(text: Column, kind: str, pattern: str, gate: str | None = None, least
     steps = F.zip_with(found, F.zip_with(value, F.split(text, pattern, -1), lambda v, gap: F.struct(
         F.length(v).alias("n"), F.length(gap).alias("gap"))), lambda m, s: F.struct(
         F.length(m).alias("length"), s.n.alias("n"), s.gap.alias("gap")))
-    none = F.array().cast(SPANS)
 
-    def step(state: Column, s: Column) -> Column:
-        start = state["at"] + s.gap
-        end = start + s.length
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"))
-        kept = F.when(s.n >= least, F.array(span)).otherwise(none)
-        return F.struct(F.coalesce(end, state["at"]).alias("at"), F.concat(state["spans"], kept).alias("spans"))
+    def place(steps: Column) -> Column:
+        ends = _running_totals(F.transform(steps, lambda s: s.gap + s.length))
+        return F.filter(F.zip_with(steps, ends, lambda s, end: F.when(s.n >= least, F.struct(
+            (end - s.length).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
+            F.lit(kind).alias("kind")))), lambda s: s.isNotNull())
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(F.filter(steps, lambda s: s.length.isNotNull()), start, step, lambda state: state["spans"])
-    return F.when(text.rlike(gate or pattern), spans).otherwise(none)
+    spans = _bound(F.filter(steps, lambda s: s.length.isNotNull()), place)
+    return F.when(text.rlike(gate or pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def _near(spans: Column, others: Column) -> Column:
-    """The spans that have one of the others in their scope."""
-    return F.filter(spans, lambda s: F.exists(others, lambda o: F.abs(o.start - s.start) <= SCOPE))
+    """The spans that have one of the others, which are in order, in their scope."""
+    return _bound(others, lambda others: F.filter(spans, lambda s: F.coalesce(
+        _last(others, lambda o: o.start <= s.start + SCOPE).start >= s.start - SCOPE, F.lit(False))))
 
 
 def _outside(spans: Column, others: Column) -> Column:
-    """The spans that start in none of the others."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o.start <= s.start) & (s.start < o.end)))
+    """The spans that start in none of the others, which are in order and apart."""
+    return _bound(others, lambda others: F.filter(spans, lambda s: F.coalesce(
+        _last(others, lambda o: o.start <= s.start).end <= s.start, F.lit(True))))
+
+
+def _holding(spans: Column, others: Column) -> Column:
+    """The spans in which one of the others, which are in order, starts."""
+    return _bound(others, lambda others: F.filter(spans, lambda s: F.coalesce(
+        _last(others, lambda o: o.start < s.end).start >= s.start, F.lit(False))))
+
+
+def _distinct(spans: Column) -> Column:
+    """The spans in order, each once."""
+    return _bound(F.array_sort(spans), lambda spans: F.filter(
+        spans, lambda s, i: ~s.eqNullSafe(F.get(spans, i - 1))))
 
 
 def _logins(text: Column) -> Column:
@@ -114,15 +154,15 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         parts = parts.withColumn(kind, F.when(named, _spans(text, kind, pattern)).otherwise(F.array().cast(SPANS)))
     logins = F.when(text.contains("://"), _logins(text)).otherwise(F.array().cast(SPANS))
     parts = parts.select("document", F.array_sort(F.concat("assign", "access", "hex")).alias("base"),
-                         F.concat("user", "access").alias("names"), F.concat("assign", "hex", "key").alias("values"),
+                         F.array_sort(F.concat("user", "access")).alias("names"),
+                         F.array_sort(F.concat("assign", "hex", "key")).alias("values"),
                          "user", "key", "endpoint", _outside(F.col("key"), F.col("endpoint")).alias("free"),
                          logins.alias("logins"))
     endpoint = F.col("endpoint")
-    holding = F.filter(endpoint, lambda e: F.exists("logins", lambda s: (e.start <= s.start) & (s.start < e.end)))
-    return parts.select("document", "base", F.array_sort(F.array_distinct(F.concat(
+    return parts.select("document", "base", _distinct(F.concat(
         _near(F.col("user"), F.col("values")), _near(F.col("key"), F.col("names")), _near(F.col("free"), endpoint),
-        _near(_near(endpoint, F.col("names")), F.col("values")), _near(endpoint, F.col("free")), holding,
-        "logins"))).alias("linked"))
+        _near(_near(endpoint, F.col("names")), F.col("values")), _near(endpoint, F.col("free")),
+        _holding(endpoint, F.col("logins")), "logins")).alias("linked"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -130,6 +170,18 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def _mask_words(text: Column, words: Column, pattern: str) -> Column:
+    """The text with a mask for each match of a pattern that is one of the words, which are sorted."""
+
+    def mask(at: Column) -> Column:
+        return F.array_join(F.zip_with(
+            F.split(at.text, pattern, -1), F.regexp_extract_all(at.text, F.lit(pattern), F.lit(0)),
+            lambda gap, word: F.concat(gap, F.when(_last(at.words, lambda w: w <= word) == word, MASK)
+                                       .otherwise(F.coalesce(word, F.lit(""))))), "")
+
+    return _bound(F.struct(text.alias("text"), words.alias("words")), mask)
+
+
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """The documents with a mask in place of every secret value.
 
@@ -142,15 +194,17 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     columns = documents.columns
     found = find_secrets(documents)
     text = F.col("document.text")
-    keys = F.transform(F.filter("linked", lambda s: s.kind == "key"),
-                       lambda s: F.substring(text, s.start + 1, s.end - s.start))
+    linked = F.filter("linked", lambda s: s.kind == "key")
+    words = F.zip_with(_spans(text, "key", KEY), F.regexp_extract_all(text, F.lit(KEY), F.lit(0)),
+                       lambda s, word: F.struct(s.start.alias("start"), word.alias("word")))
+    keys = _bound(linked, lambda linked: F.transform(F.filter(words, lambda w: F.coalesce(
+        _last(linked, lambda s: s.start <= w.start).start == w.start, F.lit(False))), lambda w: w.word))
     value = rf"""({ASSIGN_LONG[:ASSIGN_LONG.rindex('(')]})[A-Za-z0-9+/_.=-]{{8,}}"""
     masked = F.regexp_replace(text, f"({SCHEME}){LOGIN_USER}(?<!/)(?=:{LOGIN_PASSWORD}@)", f"$1{MASK}")
     masked = F.regexp_replace(masked, f"({SCHEME}{LOGIN_USER}:){LOGIN_PASSWORD}@", f"$1{MASK}@")
     masked = F.regexp_replace(F.regexp_replace(masked, value, f"$1{MASK}"), f"{ACCESS}|{HEX}", MASK)
-    any_key = F.concat(F.lit(r"\Q"), F.array_join(F.array_sort(keys, lambda a, b: F.length(b) - F.length(a)), r"\E|\Q"),
-                       F.lit(r"\E"))
-    masked = F.when(F.size(keys) > 0, F.regexp_replace(masked, any_key, F.lit(MASK))).otherwise(masked)
+    without_keys = _bound(F.array_sort(keys), lambda keys: _mask_words(_mask_words(masked, keys, KEY), keys, SEGMENT))
+    masked = F.when(F.exists("linked", lambda s: s.kind == "key"), without_keys).otherwise(masked)
     clean = F.when(F.size("base") + F.size("linked") > 0, masked).otherwise(text)
     return (found.select("document", clean.alias("text")).select(*[
         F.col("text").alias(c) if c == "text" else

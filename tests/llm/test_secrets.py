@@ -67,3 +67,21 @@ def test_masking_takes_secrets_and_nothing_else(spark):
     assert rows[len(TEXTS)].text == "login: anna [SECRET] ok"
     for i in (4, 5, 6, len(TEXTS) + 1):
         assert rows[i].text == texts[i]
+
+
+def test_long_texts_full_of_secrets(spark):
+    # A made-up log; its time must not grow with the square of the secrets.
+    lines = [f"login: anna token={i:032x} aB3{i:021d} https://db.example.com/{i}\n" for i in range(10_000)]
+    documents = spark.createDataFrame([(1, "".join(lines))], "doc_id long, text string")
+    row = find_secrets(documents).select(spans_text("base").alias("spans"), "linked").first()
+    assert row.spans == expected("".join(lines))
+    kinds = [s.kind for s in row.linked]
+    assert {k: kinds.count(k) for k in set(kinds)} == dict.fromkeys(("user", "key", "endpoint"), 10_000)
+    masked = mask_secrets(documents).first().text
+    assert masked == "".join(f"login: anna token=[SECRET] [SECRET] https://db.example.com/{i}\n" for i in range(10_000))
+
+
+def test_copies_of_a_key_in_a_path_are_masked(spark):
+    key, far = "aB3" * 8, "word " * 80  # made up
+    documents = spark.createDataFrame([(1, f"login: anna {key} {far}https://example.com/{key}/x")], "doc_id long, text string")
+    assert mask_secrets(documents).first().text == f"login: anna [SECRET] {far}https://example.com/[SECRET]/x"
