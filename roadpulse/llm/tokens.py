@@ -19,6 +19,9 @@ import pyarrow.compute as pc
 SPLIT_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
                  r"|\s++$|\s+(?!\S)|\s")
 
+# The vocabulary's one control token; its id follows those of the ranks.
+CONTROL_TOKEN = "<|endoftext|>"
+
 # The id written after the last token of every document.
 END_OF_DOCUMENT = 0
 
@@ -40,19 +43,19 @@ def encoder(vocabulary: bytes):
     ranks = {base64.b64decode(token): int(rank)
              for token, rank in map(bytes.split, vocabulary.splitlines())}
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens={CONTROL_TOKEN: len(ranks)})
 
 
 def encode_texts(vocabulary: bytes, texts: pa.Array):
     """Token ids of each text as numpy arrays, in order; null counts as empty.
 
-    Repeated texts of a batch are encoded once.  Strings that look like control
-    tokens are ordinary text.
+    Repeated texts of a batch are encoded once.  The control token inside a text
+    gets its own id, as the vocabulary's tokenizer gives it.
     """
-    encode = encoder(vocabulary).encode_ordinary
+    encode = encoder(vocabulary).encode
     coded = pc.fill_null(texts, "").dictionary_encode()
     known: dict[int, np.ndarray] = {}
     for index in coded.indices.to_numpy():
         if index not in known:
-            known[index] = np.array(encode(coded.dictionary[int(index)].as_py()), dtype=np.int32)
+            known[index] = np.array(encode(coded.dictionary[int(index)].as_py(), allowed_special="all"), dtype=np.int32)
         yield known[index]

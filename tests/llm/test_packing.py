@@ -8,12 +8,12 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm.packing import best_fit, pack_documents, piece_checksums
 
-TEXTS = ["one two three", None, "", "word " * 5000, "ünï cödé 好\n\n  <|endoftext|> it's", "x", "x", "\t \n 12345 " * 60]
+TEXTS = ["one two three", None, "", "word " * 5000, "ünï cödé 好\n\n  <|endoftext|> it's", "x", "x", "\t \n 12345 " * 60,
+         "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b <|endoftext| >"]
 
 
 def reference_ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [e.ids + [0] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
