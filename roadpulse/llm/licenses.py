@@ -32,6 +32,8 @@ LICENSES = (
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e", ("2", "2 1", "3")),
     ("gpl", "general public", r"(?:gnu )?general public licen[cs]e", ("1", "2", "3")),
     ("gpl", "gpl", r"(?:gnu )?gpl", ("1", "2", "3")),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl", ("2", "2 1", "3")),
+    ("agpl", "agpl", r"(?:gnu )?agpl", ("1", "3")),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e", ("1 1", "1 2", "1 3")),
     ("apache", "apache", r"apache(?: software)?(?: licen[cs]e)?", ("1 0", "1 1", "2 0")),
     ("mpl", "mozilla", r"mozilla public licen[cs]e", ("1 0", "1 1", "2 0")),
@@ -45,6 +47,12 @@ LICENSES = (
     ("cc-by-sa", "cc by", r"cc by sa", ("2 0", "3 0", "4 0")),
     ("cc-by", "cc by", r"cc by", ("2 0", "3 0", "4 0")),
     ("cc0", "cc0", r"cc0", ("1 0",)),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?",
+     ("2 0", "3 0", "4 0")),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike", ("2 0", "3 0", "4 0")),
+    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial", ("2 0", "3 0", "4 0")),
+    ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?", ("2 0", "3 0", "4 0")),
+    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike", ("2 0", "3 0", "4 0")),
     ("cc-by", "creative commons", r"creative commons attribution(?: international)?(?: licen[cs]e)?",
      ("2 0", "3 0", "4 0")),
     ("mit", "mit", r"(?:mit|expat) licen[cs]e", ()),
@@ -58,6 +66,11 @@ LICENSES = (
     ("unlicense", "unlicense", r"(?:the )?unlicense", ()),
 )
 
+# Names that mean other things as well; a mere mention without a version counts
+# only in these forms.
+MENTIONS = {"apache": r"apache(?: software)? licen[cs]e",
+            "bsd": r"(?:(?:2|3|4|two|three|four) clause bsd(?: licen[cs]e)?|bsd licen[cs]e)"}
+
 # Short identifiers after "SPDX-License-Identifier:", where they differ from the
 # names above.
 SPDX_NAMES = {"agpl": "agpl", "lgpl": "lgpl", "gfdl": "gfdl", "mpl": "mpl", "epl": "epl", "eupl": "eupl", "cddl": "cddl",
@@ -106,7 +119,7 @@ FORMS = (
     (SPDX, 1.0),
     (r"(?:is |are )?(?:dual )?licen[cs]ed under (?:the )?(?:terms of the )?{}", 0.95),
     (r"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of the )?{}", 0.9),
-    (r"{}", 0.5),
+    ("{}", 0.5),
 )
 
 
@@ -126,9 +139,10 @@ def signature_rules() -> tuple[Rule, ...]:
     short = tuple((label, "spdx", name, versions_of[label]) for label, name in SPDX_NAMES.items())
     for form, confidence in FORMS:
         for label, keyword, name, versions in (*(short if form == SPDX else ()), *LICENSES):
-            named = [(f"{label}-{v.replace(' ', '.')}", rf"{name}(?: international)?(?: version| v)? ?{v}(?: 0)?")
+            named = [(f"{label}-{v.replace(' ', '.')}", rf"{name}(?: international)?(?: licen[cs]e)?(?: version| ?v)? ?{v}(?: 0)?")
                      for v in sorted(versions, key=len, reverse=True)]
-            for full, pattern in (*named, (label, name)):
+            alone = MENTIONS.get(label, name) if form == "{}" else name
+            for full, pattern in (*named, (label, alone)):
                 rules.append(Rule(len(rules), full, keyword, rf"(?<![^ ]){form.format(pattern)}(?![^ ])", confidence))
     for label, keyword, pattern in TEXTS:
         rules.append(Rule(len(rules), label, keyword, rf"(?<![^ ]){pattern}(?![^ ])", TEXT_CONFIDENCE))

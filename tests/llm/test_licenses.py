@@ -58,3 +58,16 @@ def test_short_identifiers_and_licence_texts():
 def test_every_rule_can_fire():
     assert len(signature_rules()) > 200
     assert [d.rule.label for d in detect("released under the gnu affero general public license v3")] == ["agpl-3"]
+
+
+def test_names_that_mean_other_things():
+    found = lambda words: [d.rule.label for d in detect(words)]
+    for words in ("the apache helicopter", "a bsd system", "the apache people", "attribution share alike", "submit licenses"):
+        assert found(words) == []
+    for words, label in (("licensed under apache", "apache"), ("a 3 clause bsd text", "bsd"), ("the bsd license", "bsd"),
+                         ("gplv3", "gpl-3"), ("gnu gpl v2 or later", "gpl-2"), ("lgplv2 1", "lgpl-2.1"), ("agplv3", "agpl-3"),
+                         ("creative commons attribution sharealike 4 0 international", "cc-by-sa-4.0"),
+                         ("creative commons attribution non commercial no derivatives 3 0", "cc-by-nc-nd-3.0"),
+                         ("creative commons attribution noncommercial license", "cc-by-nc"),
+                         ("creative commons attribution 4 0 international", "cc-by-4.0")):
+        assert found(words) == [label], words
