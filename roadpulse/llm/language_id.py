@@ -119,7 +119,8 @@ def learn_languages(documents: DataFrame, sample_per_language: int = SAMPLE_PER_
     labelled = documents.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     # Ranked are only those rows of a language whose place in the pseudo-random
     # order, from 0 to 1, makes about twice the sample.  The counts have a row for
-    # each language, as the filters do, and are sent to all tasks.
+    # each language, as the filters do, and the sample has a bound for each; both
+    # are sent to all tasks, so that no text moves.
     rows = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("_hash"))
     place = F.col("_hash") / F.lit(2.0 ** 64) + 0.5
     by_language = Window.partitionBy("lang").orderBy("_hash", "doc_id")
@@ -141,7 +142,7 @@ def learn_languages(documents: DataFrame, sample_per_language: int = SAMPLE_PER_
                     [pa.array([language] * len(values), pa.string()), pa.array(values.astype(np.int64)),
                      pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
 
-    counted = (labelled.select("lang", "doc_id", "text").join(chosen, ["lang", "doc_id"], "left_semi")
+    counted = (labelled.select("lang", "doc_id", "text").join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi")
                        .select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
                        .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     total = F.sum("n").over(Window.partitionBy("lang"))
