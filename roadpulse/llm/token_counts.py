@@ -71,6 +71,7 @@ def token_counts(documents: DataFrame, vocabulary: str | None = None) -> DataFra
     """``context_limits`` of the documents' texts.
 
     A null text counts as an empty one, of length 0.  Repeated rows count each.
-    Only the column text is read.
+    Only the column text is read.  The histogram is checkpointed, since its rows
+    are used twice and the texts should be encoded once.
     """
-    return context_limits(length_histogram(documents, vocabulary))
+    return context_limits(length_histogram(documents, vocabulary).checkpoint())
