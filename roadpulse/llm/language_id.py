@@ -39,6 +39,9 @@ LEAST_GRAMS = 30
 # Bytes looked up at once in a task.
 CHUNK_BYTES = 1 << 21
 
+# Texts whose n-grams a task holds at once.
+TEXTS_AT_ONCE = 500
+
 
 def normalised(texts: pa.Array) -> pa.Array:
     """Lower-case letters, with one space around and between words."""
@@ -89,7 +92,14 @@ class LanguageFilters:
             yield (grams * np.uint32(multiplier)) >> np.uint32(32 - FILTER_BITS)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """For each text and language, the corrected share of n-grams in it."""
+        """For each text and language, the corrected share of n-grams in it.
+
+        A few texts at a time, since their n-grams take many times their memory.
+        """
+        return np.concatenate([self._shares(texts[i:i + TEXTS_AT_ONCE])
+                               for i in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
+
+    def _shares(self, texts: pa.Array) -> np.ndarray:
         grams, begin, end = byte_grams(texts)
         hits = np.zeros((len(begin), len(self.languages)))
         for low in range(0, len(grams), CHUNK_BYTES):

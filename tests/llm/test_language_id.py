@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -62,3 +63,15 @@ def test_only_texts_in_unknown_languages_are_dropped(spark, data_dir):
     kept = keep_known_languages(spark.createDataFrame(learned + asked, "doc_id long, text string, lang string"))
     left = {r.doc_id for r in kept.filter("doc_id >= 1000000").collect()}
     assert [t for i, t, _ in asked if i not in left] == foreign
+
+
+def test_memory_does_not_grow_with_the_batch():
+    filters = LanguageFilters.build({"en": np.arange(100)})
+    peaks = []
+    for rows in (1000, 20_000):
+        texts = pa.array([" the thing that was thought of " * 20] * rows)
+        tracemalloc.start()
+        assert filters.shares(texts).shape == (rows, 1)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
