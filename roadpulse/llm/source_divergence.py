@@ -1,8 +1,8 @@
 """How far the sources of a language differ in the terms they use.
 
-Each partition folds its documents into stripes: for every language and term,
-how many documents hold it and how often each source has it.  Stripes leave the
-task when they grow large and are merged by term.  From the merged stripes of
+Each partition counts the terms of every source and turns the counts into stripes:
+for every language and term, how many documents hold it and how often each source
+has it.  Stripes leave the task when they grow large and are merged by term.  From the merged stripes of
 the terms that a language uses often enough come two reports: how far each
 source is from every other one, and the terms that set a source apart.
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,23 @@ DOCUMENT = b""
 STRIPE = "lang string, term string, docs long, sources array<struct<source: string, n: long>>"
 
 
+def _stripes_of(lang: str, sources: dict[str, tuple[Counter, Counter]]) -> pa.RecordBatch:
+    """The stripes of a language from two counters for each source: documents that
+    hold a term and its occurrences, with the same terms in the same order."""
+    sizes = [len(docs) for docs, _ in sources.values()]
+    terms: dict[bytes, int] = {}
+    at = np.fromiter((terms.setdefault(t, len(terms)) for docs, _ in sources.values() for t in docs), np.int64, sum(sizes))
+    docs, n = (np.fromiter(chain.from_iterable(pair[k].values() for pair in sources.values()), np.int64, len(at)) for k in (0, 1))
+    order = np.argsort(at, kind="stable")
+    starts = np.searchsorted(at[order], np.arange(len(terms) + 1))
+    names = pa.array(list(sources), pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[order]))
+    parts = pa.StructArray.from_arrays([names, pa.array(n[order])], ["source", "n"])
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(lang, len(terms)), pa.array(list(terms), pa.binary()).cast(pa.string()),
+         pa.array(np.add.reduceat(docs[order], starts[:-1])), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), parts)],
+        ["lang", "term", "docs", "sources"])
+
+
 def fold_stripes(documents: DataFrame, counts_in_memory: int = COUNTS_IN_MEMORY) -> DataFrame:
     """Stripes of lang, term, docs and sources (how often each source has the
     term), one or more for each term and partition.
@@ -47,38 +66,27 @@ def fold_stripes(documents: DataFrame, counts_in_memory: int = COUNTS_IN_MEMORY)
     """
     table = word_bytes(LETTERS)
 
-    def batch_of(stripes: dict) -> pa.RecordBatch:
-        rows = [(lang, term, docs, [{"source": s, "n": n} for s, n in sources.items()])
-                for (lang, term), (docs, sources) in stripes.items()]
-        langs, terms, docs, sources = zip(*rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), pa.array(docs, pa.int64()),
-             pa.array(sources, pa.list_(pa.struct([("source", pa.string()), ("n", pa.int64())])))],
-            ["lang", "term", "docs", "sources"])
-
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes: dict[tuple[str, bytes], list] = {}
+        counters: dict[str, dict[str, tuple[Counter, Counter]]] = {}
         kept = 0
         for batch in batches:
             texts = batch.column(0)
             for row, (lang, source) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-                counts = Counter({DOCUMENT: 0})
+                sources = counters.setdefault(lang, {})
+                if source not in sources:
+                    sources[source] = Counter(), Counter({DOCUMENT: 0})
+                docs, counts = sources[source]
+                kept -= len(docs)
+                held = {DOCUMENT: None}
                 for words in pieces(texts[row].as_py(), table):
                     counts.update(words)
-                for term, n in counts.items():
-                    stripe = stripes.get((lang, term))
-                    if stripe is None:
-                        stripes[lang, term] = [1, {source: n}]
-                        kept += 1
-                    else:
-                        stripe[0] += 1
-                        kept += source not in stripe[1]
-                        stripe[1][source] = stripe[1].get(source, 0) + n
+                    held.update(dict.fromkeys(words))
+                docs.update(held.keys())
+                kept += len(docs)
                 if kept >= counts_in_memory:
-                    yield batch_of(stripes)
-                    stripes, kept = {}, 0
-        if stripes:
-            yield batch_of(stripes)
+                    yield from (_stripes_of(*group) for group in counters.items())
+                    counters, kept = {}, 0
+        yield from (_stripes_of(*group) for group in counters.items())
 
     empty = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     return documents.select(empty("text").cast("binary").alias("text"), empty("lang"), empty("source")).mapInArrow(fold, STRIPE)

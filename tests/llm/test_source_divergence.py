@@ -63,3 +63,11 @@ def test_stripes_are_the_same_however_often_tasks_hand_them_over(spark):
     stripes = lambda limit: {(r.lang, r.term, r.docs, frozenset(map(tuple, r.sources)))
                              for r in merge_stripes(fold_stripes(documents, limit)).collect()}
     assert stripes(3) == stripes(1_000_000) and ("en", "a", 100, frozenset({("s0", 68), ("s1", 66), ("s2", 66)})) in stripes(3)
+
+
+def test_a_term_of_several_sources_leaves_a_task_as_one_stripe(spark):
+    documents = spark.createDataFrame([("a b a", "en", "x"), ("b", "en", "x"), ("c a", "en", "y"), ("a", "de", "y")],
+                                      "text string, lang string, source string").coalesce(1)
+    assert sorted((r.lang, r.term, r.docs, sorted(map(tuple, r.sources))) for r in fold_stripes(documents).collect()) == [
+        ("de", "", 1, [("y", 0)]), ("de", "a", 1, [("y", 1)]), ("en", "", 3, [("x", 0), ("y", 0)]),
+        ("en", "a", 2, [("x", 2), ("y", 1)]), ("en", "b", 2, [("x", 2)]), ("en", "c", 1, [("y", 1)])]
