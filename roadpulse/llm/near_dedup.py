@@ -59,6 +59,10 @@ BROADCAST_IDS = 1_000_000
 CHUNK_BYTES = 1 << 20
 CHUNK_SHINGLES = 4096
 
+# Documents whose minima a task holds at once; packing these takes many times
+# their memory.
+DOCUMENTS_AT_ONCE = 500
+
 SETS = ("doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, signature array<long>, "
         "parity array<long>")
 
@@ -141,33 +145,40 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
+def _describe(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    n = len(texts)
+    least, sizes, names = np.empty((n, BANDS * ROWS), np.uint32), np.empty(n, np.int64), np.empty((2, n), np.uint64)
+    odd = np.empty((n, PARITY_LONGS), np.uint64)
+    for i, text in enumerate(_utf8(texts)):
+        shingles = shingle_set(text)
+        least[i], sizes[i], odd[i] = minima(shingles), len(shingles), parities(shingles)
+        names[:, i] = shingles.sum(), _mix(shingles + _BASE).sum()
+    place = np.arange(1, ROWS + 1, dtype=np.uint64) * _BASE | np.uint64(1)
+    keys = _mix((least.reshape(n, BANDS, ROWS) * place).sum(axis=2, dtype=np.uint64)
+                + np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    # The low bits of a minimum follow from those of its shingle, in every
+    # slot alike; mixed, they agree by chance in each slot anew.
+    bits = (_mix(least[:, :SLOTS].astype(np.uint64)) & np.uint64(3)).reshape(n, SIGNATURE_LONGS, 32)
+    packed = (bits << (2 * np.arange(32, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
+    lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]),
+                                      pa.array(x.ravel().view(np.int64))) for x in (keys, packed, odd)]
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(sizes), *(pa.array(x.view(np.int64)) for x in names), *lists],
+        ["doc_id", "n_shingles", "set_high", "set_low", "bands", "signature", "parity"])
+
+
+def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of documents that come as doc_id and text, a few at a time."""
+    for batch in batches:
+        for low in range(0, len(batch), DOCUMENTS_AT_ONCE):
+            part = batch.slice(low, DOCUMENTS_AT_ONCE)
+            yield _describe(part.column(0), part.column(1))
+
+
 def describe_sets(documents: DataFrame) -> DataFrame:
     """For each document the size of its set, two hashes that name the set, the
     keys of its bands and its two signatures."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = len(batch)
-            least, sizes, names = np.empty((n, BANDS * ROWS), np.uint32), np.empty(n, np.int64), np.empty((2, n), np.uint64)
-            odd = np.empty((n, PARITY_LONGS), np.uint64)
-            for i, text in enumerate(_utf8(batch.column(1))):
-                shingles = shingle_set(text)
-                least[i], sizes[i], odd[i] = minima(shingles), len(shingles), parities(shingles)
-                names[:, i] = shingles.sum(), _mix(shingles + _BASE).sum()
-            place = np.arange(1, ROWS + 1, dtype=np.uint64) * _BASE | np.uint64(1)
-            keys = _mix((least.reshape(n, BANDS, ROWS) * place).sum(axis=2, dtype=np.uint64)
-                        + np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-            # The low bits of a minimum follow from those of its shingle, in every
-            # slot alike; mixed, they agree by chance in each slot anew.
-            bits = (_mix(least[:, :SLOTS].astype(np.uint64)) & np.uint64(3)).reshape(n, SIGNATURE_LONGS, 32)
-            packed = (bits << (2 * np.arange(32, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
-            lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]),
-                                              pa.array(x.ravel().view(np.int64))) for x in (keys, packed, odd)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in names), *lists],
-                ["doc_id", "n_shingles", "set_high", "set_low", "bands", "signature", "parity"])
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(describe, SETS)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(describe_batches, SETS)
 
 
 def agreeing(a: Column, b: Column) -> Column:

@@ -1,9 +1,11 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from roadpulse.llm.near_dedup import link_documents, parities
+from roadpulse.llm.near_dedup import describe_batches, link_documents, parities
 
 
 def shingles(text):
@@ -77,3 +79,16 @@ def test_parities_never_differ_in_more_bits_than_the_sets_do():
             bits = np.bitwise_count(parities(base) ^ parities(other)).sum()
             assert bits <= len(np.setxor1d(base, other))
             assert changed == 0 or bits > 0
+
+
+def test_memory_of_a_task_does_not_grow_with_the_rows_of_a_batch():
+    def peak(rows):
+        batch = pa.record_batch({"doc_id": range(rows), "text": [f"one two three four five w{i}" for i in range(rows)]})
+        tracemalloc.start()
+        found = sum(len(part) for part in describe_batches([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == rows
+        return most
+
+    assert peak(4000) < 1.5 * peak(500)
