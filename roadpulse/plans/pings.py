@@ -108,9 +108,15 @@ def window_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_vehicles_window(spark: SparkSession, root: str) -> DataFrame:
-    """Ping count next to the number of distinct (normalised) vehicle ids."""
+    """Ping count next to the number of distinct (normalised) vehicle ids.
+
+    A task keeps every vehicle of its windows, so the number of tasks follows the
+    number of pings.
+    """
     w = windows.sliding_windows(on_road_pings(spark, root))
-    return (w.withColumn("_v", cleaning.vehicle_key())
+    tasks = max(cleaning.tasks_for(read_pings(spark, root).count()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (w.select("segment_id", "window_start", "window_end", cleaning.vehicle_key().alias("_v"))
+             .repartition(tasks, "segment_id", "window_start", "window_end")
              .groupBy("segment_id", "window_start", "window_end")
              .agg(F.count(F.lit(1)).alias("pings"), F.countDistinct("_v").alias("vehicles")))
 
