@@ -1,7 +1,10 @@
 """Tasks over pings handle a bounded number of them, however large the table."""
 
+from pyspark.sql import functions as F
+
 from roadpulse.operators import cleaning
 from roadpulse.plans import pings
+from roadpulse.streaming import landed
 
 
 def test_large_partitions_are_spread_over_more_tasks(spark):
@@ -15,3 +18,16 @@ def test_vehicles_of_windows_are_counted_in_tasks_by_the_number_of_pings(spark,
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 200)
     found = pings.distinct_vehicles_window(spark, f"{data_dir}/sf0.001")
     assert found.rdd.getNumPartitions() >= 10
+
+
+def test_tasks_share_a_large_slice_of_a_landed_log(spark, scratch):
+    own = landed.stream_session(spark)
+    rows = own.range(50_000).select(F.lit(7).alias("epoch"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    stream, epoch_of = landed.stream_epochs(rows, f"{scratch}/landing")
+    shares = {}
+
+    def note(batch, batch_id):
+        shares[epoch_of(batch_id)] = [r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()]
+
+    stream.writeStream.foreachBatch(note).trigger(availableNow=True).start().awaitTermination()
+    assert sum(shares[7]) == 50_000 and max(shares[7]) < 25_000
