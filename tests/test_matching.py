@@ -5,6 +5,7 @@ import math
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from roadpulse.config import EARTH_RADIUS_KM
 from roadpulse.functions.geo import haversine_km, is_finite
 from roadpulse.operators.matching import nearest_segment, segment_neighbors
 
@@ -73,3 +74,12 @@ def test_segment_neighbors(spark):
     assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
     assert got[("a", "b")] == 0.0
     assert math.isclose(got[("a", "c")], 0.5559746, rel_tol=1e-5)
+
+
+def test_segments_due_north_match_up_to_the_radius(spark):
+    km = 180 / (math.pi * EARTH_RADIUS_KM)
+    segments = spark.createDataFrame([("a", 1, 52.0, 4.0)], "segment_id string, ord bigint, lat double, lon double")
+    pings = spark.createDataFrame([(i, 52.0 + d * km, 4.0) for i, d in enumerate((0.999999, -0.999999, 1.000001, -1.000001))],
+                                  "i int, latitude double, longitude double")
+    found = nearest_segment(pings, segments).orderBy("i").collect()
+    assert [r.segment_id for r in found] == ["a", "a", "unknown", "unknown"]
