@@ -173,6 +173,8 @@ def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for low in range(0, len(batch), DOCUMENTS_AT_ONCE):
             part = batch.slice(low, DOCUMENTS_AT_ONCE)
             yield _describe(part.column(0), part.column(1))
+    # A worker waits for its next task with little memory.
+    pa.default_memory_pool().release_unused()
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:

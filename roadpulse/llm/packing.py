@@ -23,8 +23,8 @@ from roadpulse.llm.tokens import END_OF_DOCUMENT, encode_texts, read_vocabulary
 
 SEQUENCE_TOKENS = 1024
 
-# Tokens packed together in a task: 32 MB of ids.
-BLOCK_TOKENS = 1 << 23
+# Tokens packed together in a task: 8 MB of ids.
+BLOCK_TOKENS = 1 << 21
 
 # Sequences handed back to Spark at a time: 4 MB of ids.
 SEQUENCES_PER_BATCH = 1024
@@ -124,6 +124,31 @@ def pack_block(doc_ids: list, documents: list[np.ndarray], capacity: int, first_
             ["sequence_id", "tokens", "pieces"])
 
 
+def pack_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int = SEQUENCE_TOKENS,
+                 block_tokens: int = BLOCK_TOKENS, next_id: int = 0) -> Iterator[pa.RecordBatch]:
+    """Packs documents that come as doc_id and text, one block after the other."""
+    doc_ids, block, size = [], [], 0
+
+    def flush():
+        nonlocal next_id, doc_ids, block, size
+        for batch in pack_block(doc_ids, block, capacity, next_id):
+            yield batch
+            last = batch.column(0)[-1].as_py()
+        next_id, doc_ids, block, size = last + 1, [], [], 0
+        # What Arrow keeps for later would stay with the worker when its task has ended.
+        pa.default_memory_pool().release_unused()
+
+    for batch in batches:
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(ranks, batch.column(1), (END_OF_DOCUMENT,))):
+            doc_ids.append(doc_id)
+            block.append(ids)
+            size += len(ids)
+            if size >= block_tokens:
+                yield from flush()
+    if block:
+        yield from flush()
+
+
 def pack_documents(documents: DataFrame, vocabulary: str | None = None,
                    capacity: int = SEQUENCE_TOKENS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Sequences of at most ``capacity`` tokens that hold every token of every
@@ -140,26 +165,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None,
     ranks = read_vocabulary(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 33
-        doc_ids, block, size = [], [], 0
-
-        def flush():
-            nonlocal next_id, doc_ids, block, size
-            for batch in pack_block(doc_ids, block, capacity, next_id):
-                yield batch
-                last = batch.column(0)[-1].as_py()
-            next_id, doc_ids, block, size = last + 1, [], [], 0
-
-        end = np.array([END_OF_DOCUMENT], np.int32)
-        for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(ranks, batch.column(1))):
-                doc_ids.append(doc_id)
-                block.append(np.concatenate([ids, end]))
-                size += len(ids) + 1
-                if size >= block_tokens:
-                    yield from flush()
-        if block:
-            yield from flush()
+        return pack_batches(batches, ranks, capacity, block_tokens, TaskContext.get().partitionId() << 33)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, SEQUENCES)
 

@@ -27,6 +27,9 @@ END_OF_DOCUMENT = 0
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+# Texts copied at once to find those that repeat.
+TEXTS_AT_ONCE = 1000
+
 
 def read_vocabulary(path: str | None = None) -> bytes:
     """The rank file of a byte-level vocabulary; by default the 50k one in
@@ -46,16 +49,19 @@ def encoder(vocabulary: bytes):
                              special_tokens={CONTROL_TOKEN: len(ranks)})
 
 
-def encode_texts(vocabulary: bytes, texts: pa.Array):
-    """Token ids of each text as numpy arrays, in order; null counts as empty.
+def encode_texts(vocabulary: bytes, texts: pa.Array, closing: tuple[int, ...] = ()):
+    """Token ids of each text as numpy arrays, in order, with the ids ``closing`` after
+    them; null counts as empty.
 
-    Repeated texts of a batch are encoded once.  The control token inside a text
-    gets its own id, as the vocabulary's tokenizer gives it.
+    Texts repeated within a thousand are encoded once and share their array.  The
+    control token inside a text gets its own id, as the vocabulary's tokenizer gives it.
     """
     encode = encoder(vocabulary).encode
-    coded = pc.fill_null(texts, "").dictionary_encode()
-    known: dict[int, np.ndarray] = {}
-    for index in coded.indices.to_numpy():
-        if index not in known:
-            known[index] = np.array(encode(coded.dictionary[int(index)].as_py(), allowed_special="all"), dtype=np.int32)
-        yield known[index]
+    for low in range(0, len(texts), TEXTS_AT_ONCE):
+        coded = pc.fill_null(texts.slice(low, TEXTS_AT_ONCE), "").dictionary_encode()
+        known: dict[int, np.ndarray] = {}
+        for index in coded.indices.to_numpy():
+            if index not in known:
+                ids = encode(coded.dictionary[int(index)].as_py(), allowed_special="all")
+                known[index] = np.array([*ids, *closing], dtype=np.int32)
+            yield known[index]

@@ -1,12 +1,15 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roadpulse.llm.packing import best_fit, pack_documents, piece_checksums
+from roadpulse.llm.packing import best_fit, pack_batches, pack_documents, piece_checksums
+from roadpulse.llm.tokens import read_vocabulary
 
 TEXTS = ["one two three", None, "", "word " * 5000, "ünï cödé 好\n\n  <|endoftext|> it's", "x", "x", "\t \n 12345 " * 60,
          "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b <|endoftext| >"]
@@ -44,6 +47,20 @@ def test_empty_table_and_null_id(spark):
     assert row.doc_id is None and row.length == 2
 
 
+def test_large_batches_are_packed_in_little_memory():
+    # 6 million tokens, 24 MB of ids.
+    texts = pa.array([f"{i}" + " word" * 1500 for i in range(4000)])
+    ranks, batch = read_vocabulary(), pa.RecordBatch.from_arrays([pa.array(range(4000)), texts], ["doc_id", "text"])
+    tokens = 0
+    tracemalloc.start()
+    for packed in pack_batches(iter([batch]), ranks):
+        tokens += len(packed.column("tokens").values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens > 6_000_000
+    assert peak < 48 << 20
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 16), max_size=60))
 def test_best_fit_matches_a_plain_search(lengths):
