@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import EARTH_RADIUS_KM
 from roadpulse.functions.geo import haversine_km, is_finite
-from roadpulse.operators.matching import nearest_segment, segment_neighbors
+from roadpulse.operators.matching import matchable_segments, nearest_segment, segment_neighbors
 
 SEG_SCHEMA = "segment_id string, ord bigint, lat double, lon double"
 PING_SCHEMA = "pid bigint, latitude double, longitude double"
@@ -83,3 +83,13 @@ def test_segments_due_north_match_up_to_the_radius(spark):
                                   "i int, latitude double, longitude double")
     found = nearest_segment(pings, segments).orderBy("i").collect()
     assert [r.segment_id for r in found] == ["a", "a", "unknown", "unknown"]
+
+
+def test_segments_with_one_centre_count_once(spark):
+    segments = spark.createDataFrame([(f"s{i}", i, 52.0 + i % 2 / 1000, 4.0) for i in range(100, 0, -1)], SEG_SCHEMA)
+    pings = spark.createDataFrame([(1, 52.0, 4.0), (2, 52.001, 4.0)], PING_SCHEMA)
+    # 100 segments would be too many to send to every task, their two centres are not.
+    matched = nearest_segment(pings, segments, broadcast_limit=2)
+    assert "strategy=broadcast" in matched._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.pid: r.segment_id for r in matched.collect()} == {1: "s2", 2: "s1"}
+    assert [tuple(r)[:2] for r in segment_neighbors(matchable_segments(segments)).collect()] == [("s1", "s2")]
